@@ -92,8 +92,8 @@ LEGACY = LoadVariant(delete_from_metadata=True, keep_deletes=True, missing_ids_a
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """Exact re-deliveries share their event id; keep one row per event id."""
-    return events.dropDuplicates(["event_id"])
+    """Exact re-deliveries repeat the whole row; keep one of each."""
+    return events.distinct()
 
 
 def drop_zero_length(df: DataFrame, start: str = "event_date", end: str = "next_event_date") -> DataFrame:

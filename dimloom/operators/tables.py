@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+PUBLISHED_SCHEMA = "version string, path string, batch_id bigint"
+
+
 def write_clustered(df: DataFrame, path: str, by: str, partitions: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted by ``by``.
 
@@ -25,7 +28,8 @@ def write_clustered(df: DataFrame, path: str, by: str, partitions: int | None =
     ranged.sortWithinPartitions(by).write.mode("errorifexists").parquet(path)
 
 
-def write_version(spark: SparkSession, df: DataFrame, root: str, cluster_by: str | None = None, extra: dict[str, DataFrame] | None = None) -> str:
+def write_version(spark: SparkSession, df: DataFrame, root: str, cluster_by: str | None = None,
+                  extra: dict[str, DataFrame] | None = None, batch_id: int | None = None) -> str:
     """Write a new version of the table at ``root`` and publish it.
 
     ``extra`` tables (e.g. the watermarks of the same load) are written into
@@ -40,7 +44,7 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, cluster_by: str
         df.write.mode("errorifexists").parquet(f"{path}/data")
     for name, table in (extra or {}).items():
         table.write.mode("errorifexists").parquet(f"{path}/{name}")
-    spark.createDataFrame([(version, path)], "version string, path string").coalesce(1).write.mode("append").json(
+    spark.createDataFrame([(version, path, batch_id)], "version string, path string, batch_id bigint").coalesce(1).write.mode("append").json(
         f"{root.rstrip('/')}/_published"
     )
     return path
@@ -49,13 +53,22 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, cluster_by: str
 def published_path(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest published version of the table at ``root``, or None."""
     try:
-        log = spark.read.schema("version string, path string").json(f"{root.rstrip('/')}/_published")
+        log = spark.read.schema(PUBLISHED_SCHEMA).json(f"{root.rstrip('/')}/_published")
     except Exception:
         return None
     row = log.orderBy(F.col("version").desc()).select("path").limit(1).collect()
     return row[0]["path"] if row else None
 
 
+def last_published_batch(spark: SparkSession, root: str) -> int | None:
+    """Largest stream batch id among published versions, or None."""
+    try:
+        log = spark.read.schema(PUBLISHED_SCHEMA).json(f"{root.rstrip('/')}/_published")
+    except Exception:
+        return None
+    return log.agg(F.max("batch_id")).first()[0]
+
+
 def read_published(spark: SparkSession, root: str, name: str = "data") -> DataFrame | None:
     path = published_path(spark, root)
     return spark.read.parquet(f"{path}/{name}") if path else None

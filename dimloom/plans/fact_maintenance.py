@@ -168,26 +168,23 @@ def propagate_dimensions(fact: DataFrame, lookups: Lookups, changed: DataFrame,
     """
     new_art = changed.where("is_new AND dimension = 'article'").select(F.col("id").alias("_ca"), F.col("min_changed_season").alias("_ca_min"))
     new_raw = changed.where("is_new AND dimension = 'raw'").select(F.col("id").alias("_cr"), F.col("min_changed_season").alias("_cr_min"))
-    fresh = lk.resolve_attributes(
-        fact.select(*fact.columns, F.monotonically_increasing_id().alias("_row")).drop(*lk.ATTRIBUTES)
-        .withColumns({c: F.lit(None).cast("bigint") for c in lk.ATTRIBUTES}),
-        lookups.articles, lookups.raws,
-    ).select("_row", *[F.col(c).alias(f"_new_{c}") for c in lk.ATTRIBUTES])
-    staged = fact.select(*fact.columns, F.monotonically_increasing_id().alias("_row"))
-    staged = staged.join(new_art, F.col("id_article") == F.col("_ca"), "left").join(new_raw, F.col("id_raw") == F.col("_cr"), "left")
+    staged = fact.withColumnsRenamed({c: f"_old_{c}" for c in lk.ATTRIBUTES})
+    staged = staged.join(F.broadcast(new_art), F.col("id_article") == F.col("_ca"), "left").join(
+        F.broadcast(new_raw), F.col("id_raw") == F.col("_cr"), "left"
+    )
+    staged = lk.resolve_attributes(staged, lookups.articles, lookups.raws)
     affected = F.col("_ca").isNotNull() | F.col("_cr").isNotNull()
     if guard:
         bound = F.least(F.when(F.col("_ca").isNotNull(), F.col("_ca_min")), F.when(F.col("_cr").isNotNull(), F.col("_cr_min")))
-        affected = affected & ~F.coalesce(F.col("id_season") < bound, F.lit(False))
-    staged = staged.join(fresh, "_row", "left")
+        affected = affected & ~F.coalesce(F.col("_old_id_season") < bound, F.lit(False))
     differs = F.lit(False)
     for c in lk.ATTRIBUTES:
-        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_new_{c}"))
+        differs = differs | ~F.col(f"_old_{c}").eqNullSafe(F.col(c))
     update = affected & differs
     out = []
     for c in fact.columns:
         if c in lk.ATTRIBUTES:
-            out.append(F.when(update, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
+            out.append(F.when(update, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c))
         elif c == "modification_date":
             out.append(F.when(update, run_time.cast("timestamp")).otherwise(F.col(c)).alias(c))
         elif c == "modification_user":
@@ -309,3 +306,40 @@ def load_run_metrics(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAU
     path = run_dir(spark, "load_runs_log")
     append_rows(run_metrics(merged, f"merge-{run_time:%Y%m%dT%H%M%S}", run_time), path)
     return spark.read.parquet(path)
+
+
+def lookback_merge_run(spark: SparkSession, root: str, fact: DataFrame, now: Column, run_time: Column, hours: int = 2) -> DataFrame:
+    """One legacy hourly run: recompute rules touched since the lookback start and merge them."""
+    events = read_events(spark, root)
+    touched = lookback_touched(events, scan_table(spark, root, "dim_article"), scan_table(spark, root, "dim_raw"), hour_window_start(now, hours))
+    source = build_fact(events.join(touched, "event_pk", "left_semi"), Lookups.read(spark, root, LEGACY), LEGACY, run_time, F.current_user())
+    return merge_by_grain(fact, source, run_time, F.current_user())
+
+
+def history_fact_lookback_merge(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF, hours: int = 2) -> DataFrame:
+    """Legacy incremental load: a tombstone build up to the cutoff, then lookback merge runs.
+
+    The event log is read whole and the lookback window has no upper bound, so
+    the run at the cutoff already recomputes every rule changed after it; a
+    later hourly run recomputes a subset of those rules to identical rows and
+    merges nothing. The job runs the first boundary and the boundary after the
+    last ingest, and appends each run's inserted/updated counts to a run table.
+    """
+    c = ts_lit(cutoff)
+    events = read_events(spark, root)
+    base = run_dir(spark, "fact_lookback")
+    fact = build_fact(events.where(F.col("ingest_date") < c), Lookups.read(spark, root, LEGACY), LEGACY)
+    fact.write.parquet(f"{base}/v0")
+    current = spark.read.parquet(f"{base}/v0")
+    last_ingest = events.agg(F.max("ingest_date")).first()[0]
+    boundaries = [cutoff.replace(minute=0, second=0, microsecond=0)]
+    if last_ingest is not None:
+        after = (last_ingest.replace(tzinfo=dt.timezone.utc) if last_ingest.tzinfo is None else last_ingest)
+        boundaries.append((after + dt.timedelta(hours=1)).replace(minute=0, second=0, microsecond=0))
+    for i, boundary in enumerate(boundaries, start=1):
+        merged = lookback_merge_run(spark, root, current, ts_lit(boundary), ts_lit(boundary), hours)
+        merged.write.parquet(f"{base}/v{i}")
+        written = spark.read.parquet(f"{base}/v{i}")
+        append_rows(run_metrics(written, f"lookback-{boundary:%Y%m%dT%H%M%S}", boundary), f"{base}/_runs")
+        current = written.drop("merge_action")
+    return current.select(*FACT_COLUMNS)
