@@ -21,7 +21,7 @@ from dimloom.functions.scalars import (
     open_start,
     parse_iso_timestamp,
 )
-from dimloom.operators.sequence import sequence_within_key
+from dimloom.operators.sequence import sequence_within_key, time_bucket
 
 # Event name that marks a delete in the optimized load.
 DELETE_EVENT_NAME = "RULEDelete"
@@ -146,25 +146,29 @@ def classify_action(event_name: Column, metadata_action: Column, variant: LoadVa
 def extract_events(events: DataFrame, variant: LoadVariant = OPTIMIZED) -> DataFrame:
     """One typed row per usable event with its filled next time and rank.
 
-    Steps: one row per event id; drop zero-length events; parse the payload
-    (once, before the shuffle, dropping the free text); order the events of
-    each entity to fill the next time and the rank.
+    Steps: drop zero-length events; parse the payload (once, before the
+    shuffle, dropping the free text); keep one copy of re-delivered events;
+    order the events of each entity to fill the next time and the rank.
 
     The result carries the contract columns plus internal ones
     (``filled_next``, ``metadata``, ``_docs``, ``_mats``, ``top_*``).
     """
-    ev = drop_zero_length(distinct_events(events))
+    ev = drop_zero_length(events)
     payload = F.parse_json(F.col("payload"))
     meta_action = F.get_json_object(F.col("metadata"), "$.action")
     typed = ev.select(
         "event_id", "event_pk", "event_name", "event_date", "next_event_date", "ingest_date", "metadata",
         classify_action(F.col("event_name"), meta_action, variant).alias("action"),
         *payload_columns(payload, variant),
+        time_bucket(F.col("event_date")).alias("_bucket"),
     )
+    # Copies of an event share its entity and time bucket: one shuffle by (entity, bucket)
+    # serves the de-duplication and the ordering window, and carries typed columns only.
+    typed = typed.repartition("event_pk", "_bucket").distinct()
     if variant.missing_ids_as_unknown:
         typed = typed.withColumn("id_process_rule", F.coalesce("id_process_rule", F.lit(UNKNOWN_ID).cast("bigint")))
         typed = typed.withColumn("id_process_status", F.coalesce("id_process_status", F.lit(UNKNOWN_ID).cast("bigint")))
-    seq = sequence_within_key(typed, "event_pk", "event_date", EVENT_ORDER, next_ts_out="_following", rank_out="rank_order")
+    seq = sequence_within_key(typed, "event_pk", "event_date", EVENT_ORDER, next_ts_out="_following", rank_out="rank_order", bucket_col="_bucket")
     return seq.withColumn("filled_next", F.coalesce(F.col("next_event_date"), F.col("_following"))).drop("_following")
 
 

@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 _LAST_BUCKET = "timestamp'9999-12-31 23:00:00'"
 
 
+def time_bucket(ts: Column, unit: str = "hour") -> Column:
+    """The ordering bucket of an event time; events without a time go after every bucket."""
+    return F.coalesce(F.date_trunc(unit, ts), F.expr(_LAST_BUCKET))
+
+
 def _order_cols(order: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in order]
 
@@ -32,16 +37,19 @@ def sequence_within_key(
     next_ts_out: str = "following_ts",
     rank_out: str = "rank_order",
     bucket_unit: str = "hour",
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """Add the following event's ``ts`` and the 1-based position within ``key``.
 
     Events are ordered by ``order`` (all ascending, NULLs last); ``order[0]``
-    must be ``ts`` so that time buckets respect the order.
+    must be ``ts`` so that time buckets respect the order. ``bucket_col``
+    names a bucket column the caller already added with ``time_bucket`` (for
+    example to partition by it once for an earlier step); it is dropped.
     """
     if order[0] != ts:
         raise ValueError("the first ordering column must be the bucketed time")
-    bucket = "_seq_bucket"
-    staged = df.withColumn(bucket, F.coalesce(F.date_trunc(bucket_unit, F.col(ts)), F.expr(_LAST_BUCKET)))
+    bucket = bucket_col or "_seq_bucket"
+    staged = df if bucket_col else df.withColumn(bucket, time_bucket(F.col(ts), bucket_unit))
     w = Window.partitionBy(key, bucket).orderBy(*_order_cols(order))
     summary = staged.groupBy(key, bucket).agg(F.count(F.lit(1)).alias("_seq_n"), F.min(ts).alias("_seq_first"))
     staged = (

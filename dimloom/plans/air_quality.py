@@ -229,3 +229,9 @@ def landed_json_write(spark: SparkSession, root: str, run_time: dt.datetime = DE
     land_json(scan_table(spark, root, "air_landing"), folder, run_time)
     back = spark.read.schema("value string, stage string, entity string, run_ts string").text(folder)
     return back.select("stage", "entity", "run_ts", F.col("value").alias("body"))
+
+
+# Reference SQL (DuckDB) for the failure count, used by the tests.
+AIR_FAILED_RESPONSES_SQL = """
+SELECT entity, CAST(landed_at AS DATE) AS day, count(*) FILTER (WHERE trim(body) = 'null') AS failed, count(*) AS landed
+FROM air_landing GROUP BY ALL HAVING count(*) FILTER (WHERE trim(body) = 'null') > 0"""

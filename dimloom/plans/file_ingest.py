@@ -191,3 +191,17 @@ def flight_csv_bronze_load(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "avgticketprice string, flightnum string, departure_timestamp string, originairportid string, destairportid string, file_path string")
     return loaded.select("avgticketprice", "flightnum", "departure_timestamp", "originairportid", "destairportid", "file_path")
 
+
+
+# Reference SQL (DuckDB) for the listing and the pending files, used by the tests.
+JSON_FILE_LISTING_SQL = """
+SELECT path, modified_ms, size_bytes FROM landed_files WHERE path LIKE '%.json' OR path LIKE '%.json.gz'"""
+
+PENDING_FILE_LIST_SQL = """
+SELECT f.path, f.modified_ms,
+  CASE WHEN EXISTS (SELECT 1 FROM file_ledger l WHERE l.process_code = 'SHIPMENTS_JSON' AND l.file_path = f.path)
+       THEN 'modified' ELSE 'new' END AS reason
+FROM landed_files f
+WHERE (f.path LIKE '%.json' OR f.path LIKE '%.json.gz')
+  AND NOT EXISTS (SELECT 1 FROM file_ledger l WHERE l.process_code = 'SHIPMENTS_JSON'
+                  AND l.file_path = f.path AND l.file_last_modified_date = f.modified_ms)"""

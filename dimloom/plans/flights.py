@@ -582,3 +582,12 @@ def fact_flights_upsert(spark: SparkSession, root: str) -> DataFrame:
     fresh = after_high_water(t.fact, empty)
     upsert(empty, fresh, "flight_id").write.parquet(f"{folder}/fact")
     return spark.read.parquet(f"{folder}/fact").select(*FACT_COLUMNS)
+
+
+# Reference SQL (DuckDB) for price parsing, used by the tests.
+FLIGHT_MONEY_PARSE_SQL = r"""
+WITH p AS (SELECT DISTINCT avgticketprice AS price_text FROM raw_flights),
+c AS (SELECT price_text, CASE WHEN price_text IN ('NULL', 'null') THEN NULL ELSE price_text END AS t FROM p)
+SELECT price_text, TRY_CAST(regexp_replace(t, '[^0-9.+\-]', '', 'g') AS DOUBLE) AS amount,
+  coalesce(regexp_replace(t, '[0-9.,+\- ]', '', 'g'), '-') AS currency
+FROM c"""

@@ -138,3 +138,50 @@ SELECT id_supplier, id_process_status, count(DISTINCT id_process_rule) AS open_r
 FROM fact WHERE is_actual = 1 GROUP BY id_supplier, id_process_status"""
 
 FACT_ROWS_SQL = "WITH " + FACT_CTES + " SELECT * FROM fact"
+
+# Lookups: current members and latest order versions.
+CURRENT_DIMENSION_MEMBERS_SQL = """
+SELECT dimension, id, id_brand, id_section, id_season, id_product, modification_date FROM (
+  SELECT 'article' AS dimension, id_article AS id, id_brand, id_section, id_season, id_product, modification_date,
+    row_number() OVER (PARTITION BY id_article ORDER BY modification_date DESC NULLS FIRST, id_brand DESC NULLS LAST,
+      id_season DESC NULLS LAST, id_section DESC NULLS LAST, id_product DESC NULLS LAST) AS r
+  FROM dim_article WHERE is_last_version = 1 AND id_article <> -1
+  UNION ALL
+  SELECT 'raw', id_raw, id_brand, id_section, id_season, id_product, modification_date,
+    row_number() OVER (PARTITION BY id_raw ORDER BY modification_date DESC NULLS FIRST, id_brand DESC NULLS LAST,
+      id_season DESC NULLS LAST, id_section DESC NULLS LAST, id_product DESC NULLS LAST)
+  FROM dim_raw WHERE is_last_version = 1 AND id_raw <> -1
+) WHERE r = 1"""
+
+LATEST_RAW_ORDER_SQL = """
+SELECT id_order, id_raw_material_order, modification_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_order ORDER BY modification_date DESC NULLS FIRST,
+    id_raw_material_order DESC NULLS LAST) AS r FROM raw_order) WHERE r = 1"""
+
+LAST_SUCCESSFUL_RUN_SQL = """
+WITH runs AS (SELECT * FROM load_runs WHERE task_name = 'load_rule_status_fact'),
+last AS (SELECT max(query_start_time) FILTER (WHERE state = 'SUCCEEDED') AS last_success, count(*) AS runs_considered FROM runs)
+SELECT last_success, runs_considered,
+  (SELECT count(*) FROM runs WHERE state = 'FAILED' AND query_start_time > last.last_success) AS failed_since
+FROM last"""
+
+# Consecutive non-delete events of an entity, by a plain per-entity window.
+RULE_STATUS_TRANSITIONS_SQL = "WITH " + EXTRACT_CTES + """,
+nd AS (SELECT event_pk, id_process_status,
+  lag(id_process_status) OVER (PARTITION BY event_pk ORDER BY rank_order) AS prev_status,
+  row_number() OVER (PARTITION BY event_pk ORDER BY rank_order) AS pos
+  FROM ext WHERE action <> 'DELETE')
+SELECT prev_status AS from_status, id_process_status AS to_status, count(*) AS pairs, count(DISTINCT event_pk) AS rules
+FROM nd WHERE pos > 1 GROUP BY ALL"""
+
+# Late events by brute force: a later-dated event of the same entity ingested earlier.
+LATE_EVENT_RULES_SQL = "WITH " + EXTRACT_CTES + """,
+d AS (SELECT event_id, event_pk, event_date, ingest_date FROM ext WHERE event_date IS NOT NULL),
+later AS (
+  SELECT a.event_id, a.event_pk, a.ingest_date, min(b.ingest_date) AS later_min
+  FROM d a JOIN d b ON a.event_pk = b.event_pk AND b.event_date > a.event_date
+  GROUP BY a.event_id, a.event_pk, a.ingest_date
+)
+SELECT event_pk, count(*) AS late_events,
+  max(CAST(trunc((epoch_us(ingest_date) - epoch_us(later_min)) / 1000000) AS BIGINT)) AS max_delay_seconds
+FROM later WHERE later_min < ingest_date GROUP BY event_pk"""
