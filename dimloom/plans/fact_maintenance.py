@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dimloom.functions.scalars import change_summary, hour_window_start
 from dimloom.operators import lookups as lk
 from dimloom.operators.ordering import desc_nulls_first, desc_nulls_last, latest_by
-from dimloom.operators.rule_events import GRAIN, LEGACY, distinct_events, extract_events
+from dimloom.operators.rule_events import GRAIN, LEGACY, extract_events
 from dimloom.operators.tables import append_rows
 from dimloom.plans.rule_history import (
     AUDIT_COLUMNS,
@@ -169,9 +169,7 @@ def propagate_dimensions(fact: DataFrame, lookups: Lookups, changed: DataFrame,
     new_art = changed.where("is_new AND dimension = 'article'").select(F.col("id").alias("_ca"), F.col("min_changed_season").alias("_ca_min"))
     new_raw = changed.where("is_new AND dimension = 'raw'").select(F.col("id").alias("_cr"), F.col("min_changed_season").alias("_cr_min"))
     staged = fact.withColumnsRenamed({c: f"_old_{c}" for c in lk.ATTRIBUTES})
-    staged = staged.join(F.broadcast(new_art), F.col("id_article") == F.col("_ca"), "left").join(
-        F.broadcast(new_raw), F.col("id_raw") == F.col("_cr"), "left"
-    )
+    staged = staged.join(new_art, F.col("id_article") == F.col("_ca"), "left").join(new_raw, F.col("id_raw") == F.col("_cr"), "left")
     staged = lk.resolve_attributes(staged, lookups.articles, lookups.raws)
     affected = F.col("_ca").isNotNull() | F.col("_cr").isNotNull()
     if guard:
@@ -210,7 +208,7 @@ def dimension_change_propagation(spark: SparkSession, root: str, cutoff: dt.date
 
 def lookback_touched(events: DataFrame, dim_article: DataFrame, dim_raw: DataFrame, window_start: Column) -> DataFrame:
     """Entities touched since ``window_start``: by an event, an article change or a raw-material change."""
-    ev = distinct_events(events).select(
+    ev = events.select(
         "event_pk", "ingest_date",
         F.try_variant_get(F.try_parse_json("payload"), "$.RULE.article_id", "bigint").alias("_art"),
         F.try_variant_get(F.try_parse_json("payload"), "$.RULE.raw_material_code", "bigint").alias("_raw"),
@@ -230,7 +228,8 @@ def lookback_changed_events(spark: SparkSession, root: str, now: dt.datetime = D
     """The whole event history of every rule touched in the lookback window, with the reason."""
     events = read_events(spark, root)
     touched = lookback_touched(events, scan_table(spark, root, "dim_article"), scan_table(spark, root, "dim_raw"), hour_window_start(ts_lit(now), hours))
-    return distinct_events(events).join(touched, "event_pk").select("event_id", "event_pk", "event_date", "ingest_date", "reason")
+    narrow = events.select("event_id", "event_pk", "event_date", "ingest_date").distinct()
+    return narrow.join(touched, "event_pk").select("event_id", "event_pk", "event_date", "ingest_date", "reason")
 
 
 def merge_by_grain(target: DataFrame, source: DataFrame, run_time: Column, run_user: Column) -> DataFrame:
@@ -278,7 +277,7 @@ def _legacy_merge_inputs(spark: SparkSession, root: str, cutoff: dt.datetime):
     events = read_events(spark, root)
     lookups = Lookups.read(spark, root, LEGACY)
     target = build_fact(events.where(F.col("ingest_date") < c), lookups, LEGACY)
-    touched = distinct_events(events).where(F.col("ingest_date") >= c).select("event_pk").distinct()
+    touched = events.where(F.col("ingest_date") >= c).select("event_pk").distinct()
     source = build_fact(events.join(touched, "event_pk", "left_semi"), lookups, LEGACY)
     return target, source
 

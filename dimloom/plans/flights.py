@@ -504,19 +504,30 @@ def flights_gold_build(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- sampling ----------------------------------------------------------------------------
 
-def resample(df: DataFrame, n: int, seed: int, buckets: int = 64) -> DataFrame:
+def dense_index(df: DataFrame, out: str = "_idx") -> tuple[DataFrame, DataFrame]:
+    """Number the rows 0..count-1 without moving them: (indexed rows, one-row total).
+
+    The index is the row's position in its partition plus the sizes of the
+    partitions before it (a small per-partition count table), the DataFrame
+    form of zipWithIndex. It is stable for a given input and plan.
+    """
+    staged = df.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_pid", F.spark_partition_id())
+    sizes = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    offsets = sizes.select("_pid", "_first", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
+    indexed = staged.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.col("_off") + F.col("_mid") - F.col("_first")).alias(out)
+    )
+    return indexed, sizes.agg(F.sum("_n").alias("_total"))
+
+
+def resample(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows drawn with replacement, the same for the same seed and input.
 
-    Rows get a dense index from per-bucket positions plus bucket offsets (no
-    single-partition window); draw ``i`` picks index ``hash(seed, i) mod count``.
+    Draw ``i`` takes the row with dense index ``hash(seed, i) mod count``; the
+    draws are an equi join on that index, so no row is collected anywhere.
+    The per-partition offset table has one row per input partition.
     """
-    row_hash = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    staged = df.withColumn("_h", row_hash).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
-    staged = staged.withColumn("_pos", F.row_number().over(Window.partitionBy("_b").orderBy("_h")) - 1)
-    sizes = staged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"), F.sum("_n").over(Window.partitionBy()).alias("_total"))
-    indexed = staged.join(F.broadcast(offsets), "_b").withColumn("_idx", F.col("_off") + F.col("_pos"))
-    total = offsets.select(F.max("_total").alias("_total"))
+    indexed, total = dense_index(df)
     draws = df.sparkSession.range(n).crossJoin(F.broadcast(total)).select(
         F.col("id").alias("draw"), F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.col("_total")).alias("_idx")
     )

@@ -66,8 +66,8 @@ class Lookups:
     def read(cls, spark: SparkSession, root: str, variant: LoadVariant = OPTIMIZED, as_of: Column | None = None) -> "Lookups":
         tables = [scan_table(spark, root, t) for t in ("dim_article", "dim_raw", "dim_article_color", "raw_order")]
         if as_of is not None:
-            tables[0] = tables[0].where(F.col("modification_date").isNull() | (F.col("modification_date") < as_of))
-            tables[1] = tables[1].where(F.col("modification_date").isNull() | (F.col("modification_date") < as_of))
+            tables[0] = tables[0].where(F.col("modification_date").isNull() | (F.col("modification_date") <= as_of))
+            tables[1] = tables[1].where(F.col("modification_date").isNull() | (F.col("modification_date") <= as_of))
         return cls.current(*tables, variant=variant)
 
 
