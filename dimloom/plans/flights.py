@@ -269,14 +269,25 @@ class FlightTables:
         }
 
     def written(self, spark: SparkSession, folder: str) -> "FlightTables":
-        """Write every table under ``folder`` and return the tables read back."""
-        for name, df in self.named().items():
+        """Write every table under ``folder`` and return the tables read back.
+
+        Silver is written first and the dimensions are built from the stored
+        silver; the fact is built from stored silver and stored dimensions,
+        so no table recomputes another.
+        """
+        def store(name: str, df: DataFrame) -> DataFrame:
             df.write.parquet(f"{folder}/{name}")
+            return spark.read.parquet(f"{folder}/{name}")
+
         out = object.__new__(FlightTables)
-        for attr, name in [("silver", "silver_flights"), ("airports", "dim_airport"), ("cities", "dim_city"),
-                           ("countries", "dim_country"), ("weather", "dim_weather"), ("currencies", "dim_currency"),
-                           ("delay_types", "dim_flight_delay_type"), ("fact", "fact_flights")]:
-            setattr(out, attr, spark.read.parquet(f"{folder}/{name}"))
+        out.silver = store("silver_flights", self.silver)
+        out.airports = store("dim_airport", airport_history(out.silver))
+        out.cities = store("dim_city", dim_city(out.silver))
+        out.countries = store("dim_country", dim_country(out.silver))
+        out.weather = store("dim_weather", dim_weather(out.silver))
+        out.currencies = store("dim_currency", dim_currency(out.silver))
+        out.delay_types = store("dim_flight_delay_type", dim_flight_delay_type(out.silver))
+        out.fact = store("fact_flights", build_fact_flights(out.silver, out.airports, out.cities, out.countries, out.delay_types, out.currencies))
         return out
 
 
@@ -454,8 +465,8 @@ def data_test_report(t: FlightTables, now: dt.datetime = DEFAULT_NOW) -> DataFra
 
 
 def _tables(spark: SparkSession, root: str) -> FlightTables:
-    """The star schema over ``root``; silver is cached because every table reads it."""
-    return FlightTables(_silver(spark, root).cache())
+    """The star schema over ``root``, written once so that every test reads stored tables."""
+    return FlightTables(_silver(spark, root)).written(spark, run_dir(spark, "flights_star"))
 
 
 def flights_not_null_check(spark: SparkSession, root: str) -> DataFrame:

@@ -198,3 +198,34 @@ def history_fact_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     write_version(spark, old, fact_root, cluster_by="start_date", batch_id=-1)
     refreshed = full_refresh(spark, root, fact_root, f"{base}/checkpoint")
     return refreshed.select(*FACT_COLUMNS)
+
+
+def replay_in_batches(spark: SparkSession, root: str, unit: str = "hour") -> DataFrame:
+    """Load the fact from empty through consecutive ingest batches of one ``unit`` each.
+
+    Every batch goes through ``apply_batch`` and is published as a new version
+    with one load-run row, exactly as the scheduled incremental task would do
+    it; the final fact equals one full build (audit columns aside). The batch
+    boundaries (one per ``unit`` with events) are the only values collected.
+    """
+    events = read_events(spark, root)
+    lookups = Lookups.read(spark, root)
+    base = run_dir(spark, f"fact_replay_{unit}")
+    fact_root, runs = f"{base}/fact", f"{base}/_load_runs"
+    starts = [r["b"] for r in events.select(F.date_trunc(unit, "ingest_date").alias("b")).where("b IS NOT NULL").distinct().orderBy("b").collect()]
+    empty = build_fact(events.limit(0), lookups)
+    current = spark.createDataFrame([], empty.schema)
+    for i, start in enumerate(starts):
+        begin = F.lit(start).cast("timestamp")
+        batch = events.where(F.date_trunc(unit, "ingest_date") == begin)
+        prior = events.where(F.col("ingest_date") < begin)
+        fact = apply_batch(current, batch, prior, lookups, None, begin, F.current_user())
+        path = write_version(spark, fact, fact_root, batch_id=i)
+        current = spark.read.parquet(f"{path}/data")
+        append_rows(spark.createDataFrame([(i, start, "SUCCEEDED")], "batch_id bigint, run_start timestamp, state string"), runs)
+    return current.select(*FACT_COLUMNS)
+
+
+def history_fact_monthly_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The fact loaded through monthly ingest batches from empty; equals the full build."""
+    return replay_in_batches(spark, root, "month")
