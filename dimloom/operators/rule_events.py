@@ -162,13 +162,13 @@ def extract_events(events: DataFrame, variant: LoadVariant = OPTIMIZED) -> DataF
         *payload_columns(payload, variant),
         time_bucket(F.col("event_date")).alias("_bucket"),
     )
-    # Copies of an event share its entity and time bucket: one shuffle by (entity, bucket)
-    # serves the de-duplication and the ordering window, and carries typed columns only.
-    typed = typed.repartition("event_pk", "_bucket").distinct()
     if variant.missing_ids_as_unknown:
         typed = typed.withColumn("id_process_rule", F.coalesce("id_process_rule", F.lit(UNKNOWN_ID).cast("bigint")))
         typed = typed.withColumn("id_process_status", F.coalesce("id_process_status", F.lit(UNKNOWN_ID).cast("bigint")))
-    seq = sequence_within_key(typed, "event_pk", "event_date", EVENT_ORDER, next_ts_out="_following", rank_out="rank_order", bucket_col="_bucket")
+    # Copies of an event share its entity, time bucket and sort position, so the ordering
+    # window's shuffle (typed columns only) also serves the de-duplication.
+    seq = sequence_within_key(typed, "event_pk", "event_date", EVENT_ORDER, next_ts_out="_following", rank_out="rank_order",
+                              bucket_col="_bucket", dedupe_on="event_id")
     return seq.withColumn("filled_next", F.coalesce(F.col("next_event_date"), F.col("_following"))).drop("_following")
 
 

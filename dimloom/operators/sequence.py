@@ -38,6 +38,7 @@ def sequence_within_key(
     rank_out: str = "rank_order",
     bucket_unit: str = "hour",
     bucket_col: str | None = None,
+    dedupe_on: str | None = None,
 ) -> DataFrame:
     """Add the following event's ``ts`` and the 1-based position within ``key``.
 
@@ -45,13 +46,24 @@ def sequence_within_key(
     must be ``ts`` so that time buckets respect the order. ``bucket_col``
     names a bucket column the caller already added with ``time_bucket`` (for
     example to partition by it once for an earlier step); it is dropped.
+    With ``dedupe_on``, rows equal to the previous row in that column (exact
+    re-deliveries, which sort next to each other) are dropped first, inside
+    the same sorted partitions, so de-duplication costs no extra shuffle.
     """
     if order[0] != ts:
         raise ValueError("the first ordering column must be the bucketed time")
     bucket = bucket_col or "_seq_bucket"
     staged = df if bucket_col else df.withColumn(bucket, time_bucket(F.col(ts), bucket_unit))
     w = Window.partitionBy(key, bucket).orderBy(*_order_cols(order))
-    summary = staged.groupBy(key, bucket).agg(F.count(F.lit(1)).alias("_seq_n"), F.min(ts).alias("_seq_first"))
+    # The summary reads only the key, bucket, time (and id) columns, so Catalyst prunes
+    # everything else from its branch; counting distinct ids discounts re-deliveries.
+    size = F.count_distinct(dedupe_on) if dedupe_on else F.count(F.lit(1))
+    summary = staged.groupBy(key, bucket).agg(size.alias("_seq_n"), F.min(ts).alias("_seq_first"))
+    if dedupe_on:
+        prev = F.lag(dedupe_on).over(w)
+        staged = staged.withColumn("_seq_prev", prev).where(
+            F.col("_seq_prev").isNull() | (F.col("_seq_prev") != F.col(dedupe_on))
+        ).drop("_seq_prev")
     staged = (
         staged.withColumn("_seq_lead", F.lead(ts).over(w))
         .withColumn("_seq_last", F.lead(F.lit(True)).over(w).isNull())

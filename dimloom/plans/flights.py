@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.scalars import (
     null_markers_to_null,
-    open_end_ntz,
     parse_bool_text,
     parse_grouped_number,
     parse_money,

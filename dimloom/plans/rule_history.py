@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.functions.scalars import UNKNOWN_ID
 from dimloom.operators import lookups as lk
 from dimloom.operators.rule_events import (
     ACTION_DELETE,

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from dimloom.operators.rule_events import OPTIMIZED, LoadVariant, distinct_event
 from dimloom.operators.tables import append_rows, last_published_batch, published_path, write_version
 from dimloom.plans.fact_maintenance import changed_members, new_watermarks, propagate_dimensions
 from dimloom.plans.rule_history import FACT_COLUMNS, STORED_COLUMNS, Lookups, build_fact, read_events
-from dimloom.session import run_dir
+from dimloom.session import run_dir, table_path
 from dimloom.sources.tables import scan_table
 
 log = logging.getLogger(__name__)
@@ -146,7 +147,11 @@ class FactLoader:
 def event_stream(spark: SparkSession, root: str, since: Column | None = None) -> DataFrame:
     """``rule_events`` of ``root`` as a streaming source with an explicit schema."""
     schema = read_events(spark, root).schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", "rule_events.parquet").parquet(root)
+    table = table_path(root, "rule_events")
+    if os.path.isdir(table.split(":", 1)[-1] if table.startswith("file:") else table):
+        stream = spark.readStream.schema(schema).parquet(table)
+    else:
+        stream = spark.readStream.schema(schema).option("pathGlobFilter", "rule_events.parquet").parquet(root)
     return stream if since is None else stream.where(F.col("ingest_date") >= since)
 
 
