@@ -22,7 +22,7 @@ from dimloom.operators.rule_events import (
     flatten_to_grain,
 )
 from dimloom.operators.tables import write_version
-from dimloom.session import run_dir
+from dimloom.session import table_root
 from dimloom.sources.tables import scan_table
 
 FACT_COLUMNS = [
@@ -146,9 +146,12 @@ def full_build(spark: SparkSession, root: str, variant: LoadVariant = OPTIMIZED,
 
 
 def history_fact_full_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build, conform and write the fact (replacing any earlier build on success)."""
+    """Build, conform and publish the fact as a new version of the fact table.
+
+    Readers keep seeing the previous version until the new one is complete.
+    """
     fact = full_build(spark, root)
-    stored = write_fact(spark, fact, run_dir(spark, "fact_rule_status"))
+    stored = write_fact(spark, fact, table_root(spark, "fact_rule_status"))
     return stored.select(*FACT_COLUMNS)
 
 

@@ -92,7 +92,7 @@ kept AS (
   SELECT * EXCLUDE (gr) FROM (
     SELECT *, row_number() OVER (PARTITION BY id_process_rule, id_document_process, id_composition, id_composition_type,
       id_product_zone, id_sustainable_material, id_subarticle, start_date
-      ORDER BY end_date ASC, ingest_date DESC, event_id DESC) AS gr FROM flags) WHERE gr = 1
+      ORDER BY end_date ASC, ingest_date DESC, event_id ASC) AS gr FROM flags) WHERE gr = 1
 ), art AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_article ORDER BY modification_date DESC NULLS FIRST,
     id_brand DESC NULLS LAST, id_season DESC NULLS LAST, id_section DESC NULLS LAST, id_product DESC NULLS LAST) AS r

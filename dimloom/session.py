@@ -73,3 +73,8 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def table_root(spark: SparkSession, name: str) -> str:
+    """The stable folder of a published table under the shared folder (versions live inside)."""
+    return f"{shared_dir(spark).rstrip('/')}/tables/{name}"

@@ -64,3 +64,14 @@ def test_latest_by_orders_nulls(spark):
     last = {r.k: r.v for r in latest_by(df, "k", [desc_nulls_last("t")]).collect()}
     assert first == {"a": 1, "b": 4} and last == {"a": 2, "b": 4}
     assert latest_by(df, "k", [desc_nulls_last("t")]).where(F.col("k") == "a").count() == 1
+
+
+def test_sequence_drops_exact_copies(spark):
+    rows = _rows(200, seed=11)
+    copies = rows + [r for i, r in enumerate(rows) if i % 7 == 0]
+    df = spark.createDataFrame(copies, "key string, ts timestamp, nxt timestamp, ing timestamp, id string")
+    got = sequence_within_key(df, "key", "ts", ORDER, dedupe_on="id").collect()
+    assert len(got) == len(rows)
+    plain = {r.id: (r.following_ts, r.rank_order) for r in sequence_within_key(
+        spark.createDataFrame(rows, df.schema), "key", "ts", ORDER).collect()}
+    assert {r.id: (r.following_ts, r.rank_order) for r in got} == plain
