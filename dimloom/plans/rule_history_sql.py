@@ -9,7 +9,7 @@ mirrors the stated semantics step by step with plain per-entity windows.
 EXTRACT_CTES = r"""
 dedup AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_date) AS rn FROM rule_events) WHERE rn = 1
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_date) AS rn FROM rule_events WHERE __EVENT_FILTER__) WHERE rn = 1
 ), usable AS (
   SELECT * FROM dedup WHERE NOT (event_date IS NOT DISTINCT FROM next_event_date)
 ), seq AS (
@@ -57,7 +57,12 @@ EXTRACT_COLUMNS_SQL = """event_id, event_pk, event_name, action, ingest_date, ev
   id_process_status_reason, id_negotiation_order, id_buying_center, id_rule_level, id_sustainable_material_group,
   delivery_number, order_number, deadline_date, date_created, urgent_date, is_urgent, is_first_order, is_self_declaration"""
 
-RULE_EVENT_EXTRACT_SQL = "WITH " + EXTRACT_CTES + " SELECT " + EXTRACT_COLUMNS_SQL + " FROM ext"
+def with_events(ctes: str, event_filter: str = "TRUE") -> str:
+    """The CTE chain over the rule_events rows matching ``event_filter``."""
+    return ctes.replace("__EVENT_FILTER__", event_filter)
+
+
+RULE_EVENT_EXTRACT_SQL = "WITH " + with_events(EXTRACT_CTES) + " SELECT " + EXTRACT_COLUMNS_SQL + " FROM ext"
 
 # Grain rows of the optimized full build: filled zero-length dropped, flattened, deduplicated,
 # deletes dropped, lookups attached, required ids present.
@@ -127,17 +132,17 @@ kept AS (
 )
 """
 
-STATUS_HISTORY_SUMMARY_SQL = "WITH " + FACT_CTES + """
+STATUS_HISTORY_SUMMARY_SQL = "WITH " + with_events(FACT_CTES) + """
 SELECT id_process_status, count(*) AS history_rows,
   count(DISTINCT CASE WHEN is_actual = 1 THEN id_process_rule END) AS current_rules
 FROM fact GROUP BY id_process_status"""
 
-SUPPLIER_RULE_BACKLOG_SQL = "WITH " + FACT_CTES + """
+SUPPLIER_RULE_BACKLOG_SQL = "WITH " + with_events(FACT_CTES) + """
 SELECT id_supplier, id_process_status, count(DISTINCT id_process_rule) AS open_rules, count(*) AS open_rows,
   min(start_date) AS oldest_start
 FROM fact WHERE is_actual = 1 GROUP BY id_supplier, id_process_status"""
 
-FACT_ROWS_SQL = "WITH " + FACT_CTES + " SELECT * FROM fact"
+FACT_ROWS_SQL = "WITH " + with_events(FACT_CTES) + " SELECT * FROM fact"
 
 # Lookups: current members and latest order versions.
 CURRENT_DIMENSION_MEMBERS_SQL = """
@@ -166,7 +171,7 @@ SELECT last_success, runs_considered,
 FROM last"""
 
 # Consecutive non-delete events of an entity, by a plain per-entity window.
-RULE_STATUS_TRANSITIONS_SQL = "WITH " + EXTRACT_CTES + """,
+RULE_STATUS_TRANSITIONS_SQL = "WITH " + with_events(EXTRACT_CTES) + """,
 nd AS (SELECT event_pk, id_process_status,
   lag(id_process_status) OVER (PARTITION BY event_pk ORDER BY rank_order) AS prev_status,
   row_number() OVER (PARTITION BY event_pk ORDER BY rank_order) AS pos
@@ -175,7 +180,7 @@ SELECT prev_status AS from_status, id_process_status AS to_status, count(*) AS p
 FROM nd WHERE pos > 1 GROUP BY ALL"""
 
 # Late events by brute force: a later-dated event of the same entity ingested earlier.
-LATE_EVENT_RULES_SQL = "WITH " + EXTRACT_CTES + """,
+LATE_EVENT_RULES_SQL = "WITH " + with_events(EXTRACT_CTES) + """,
 d AS (SELECT event_id, event_pk, event_date, ingest_date FROM ext WHERE event_date IS NOT NULL),
 later AS (
   SELECT a.event_id, a.event_pk, a.ingest_date, min(b.ingest_date) AS later_min
@@ -185,3 +190,68 @@ later AS (
 SELECT event_pk, count(*) AS late_events,
   max(CAST(trunc((epoch_us(ingest_date) - epoch_us(later_min)) / 1000000) AS BIGINT)) AS max_delay_seconds
 FROM later WHERE later_min < ingest_date GROUP BY event_pk"""
+
+# Grain rows over every usable event (no second zero-length drop, deletes kept).
+GRAIN_CTES = EXTRACT_CTES.replace("kept AS (", "unused AS (") + r""",
+g_doc AS (
+  SELECT k.*, d.doc FROM ext k LEFT JOIN LATERAL (SELECT unnest(from_json(k.docs, '["json"]')) AS doc) d ON true
+), g_mat AS (
+  SELECT r.*, m.mat FROM g_doc r LEFT JOIN LATERAL (SELECT unnest(from_json(r.mats, '["json"]')) AS mat) m ON true
+), g_flat AS (
+  SELECT *,
+    coalesce(TRY_CAST(json_extract_string(doc, '$.PROCESS_document_id') AS BIGINT), -1) AS id_document_process,
+    CASE WHEN mat IS NULL THEN top_comp ELSE coalesce(TRY_CAST(json_extract_string(mat, '$.composition_code') AS BIGINT), -1) END AS id_composition,
+    CASE WHEN mat IS NULL THEN top_type ELSE coalesce(TRY_CAST(json_extract_string(mat, '$.composition_type_code') AS BIGINT), -1) END AS id_composition_type,
+    CASE WHEN mat IS NULL THEN top_zone ELSE coalesce(TRY_CAST(json_extract_string(mat, '$.garment_zone_code') AS BIGINT), -1) END AS id_product_zone,
+    CASE WHEN mat IS NULL THEN top_sust ELSE coalesce(TRY_CAST(json_extract_string(mat, '$.sustainable_MATERIAL_code') AS BIGINT), -1) END AS id_sustainable_material,
+    TRY_CAST(json_extract_string(mat, '$.element_code') AS BIGINT) AS element_code
+  FROM g_mat
+), g_flags AS (
+  SELECT *,
+    CASE WHEN element_code IS NULL OR element_code = id_article THEN -1 ELSE element_code END AS id_subarticle,
+    coalesce(event_date, TIMESTAMPTZ '0000-01-01 00:00:00+00') AS start_date,
+    coalesce(next_event_date, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS end_date,
+    CASE WHEN next_event_date IS NULL THEN 1 ELSE 0 END AS is_actual,
+    CASE WHEN id_sustainable_material = top_sust THEN 1 ELSE 0 END AS is_material_analytics_candidate
+  FROM g_flat
+), g_rows AS (
+  SELECT * EXCLUDE (gr) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_process_rule, id_document_process, id_composition, id_composition_type,
+      id_product_zone, id_sustainable_material, id_subarticle, start_date
+      ORDER BY end_date ASC, ingest_date DESC, event_id ASC) AS gr FROM g_flags) WHERE gr = 1
+)
+"""
+
+RULE_GRAIN_ROWS_SQL = "WITH " + with_events(GRAIN_CTES) + """
+SELECT event_id, id_process_rule, id_document_process, id_composition, id_composition_type, id_product_zone,
+  id_sustainable_material, id_subarticle, CASE WHEN id_subarticle <> -1 THEN 1 ELSE 0 END AS is_subarticle,
+  is_material_analytics_candidate, id_order <> -1 AS is_mmpp, start_date, end_date, is_actual, action
+FROM g_rows"""
+
+RULES_AS_OF_SQL = "WITH " + with_events(FACT_CTES) + """
+SELECT id_process_rule, id_document_process, id_composition, id_composition_type, id_product_zone, id_sustainable_material,
+  id_subarticle, start_date, id_process_status, id_article, id_supplier, id_brand
+FROM fact WHERE start_date <= TIMESTAMPTZ '2024-04-01 00:00:00+00' AND TIMESTAMPTZ '2024-04-01 00:00:00+00' < end_date"""
+
+FACT_GRAIN_UNIQUE_CHECK_SQL = "WITH " + with_events(FACT_CTES) + """
+SELECT id_process_rule, id_document_process, id_composition, id_composition_type, id_product_zone, id_sustainable_material,
+  id_subarticle, start_date, count(*) AS rows
+FROM fact GROUP BY ALL HAVING count(*) > 1"""
+
+SETTLED_RULE_ROWS_SQL = "WITH " + with_events(EXTRACT_CTES) + """,
+anchor AS (SELECT max(query_start_time) AS l FROM load_runs WHERE task_name = 'load_rule_status_fact' AND state = 'SUCCEEDED'),
+win AS (SELECT e.* FROM ext e, anchor a WHERE e.ingest_date BETWEEN a.l - INTERVAL 1 MONTH AND a.l),
+unsettled AS (SELECT DISTINCT event_pk FROM win, anchor a
+  WHERE next_event_date > a.l AND next_event_date < TIMESTAMPTZ '9999-12-31 00:00:00+00')
+SELECT event_id, event_pk, event_date, next_event_date, ingest_date FROM win
+WHERE event_pk NOT IN (SELECT event_pk FROM unsettled)"""
+
+DELETED_RULE_STILL_CURRENT_CHECK_SQL = "WITH " + with_events(FACT_CTES, "ingest_date < TIMESTAMPTZ '2024-04-01 00:00:00+00'") + """,
+all_events AS (SELECT DISTINCT * FROM rule_events WHERE event_date IS NOT NULL),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_pk ORDER BY event_date DESC, ingest_date DESC, event_id DESC) AS r
+  FROM all_events) WHERE r = 1),
+deleted AS (SELECT event_pk, TRY_CAST(json_extract_string(payload, '$.RULE.PROCESS_RULE_id') AS BIGINT) AS id_process_rule,
+  event_date AS delete_date FROM latest
+  WHERE json_extract_string(metadata, '$.action') = 'DELETE' AND event_date < TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+cur AS (SELECT id_process_rule, count(*) AS current_rows FROM fact WHERE is_actual = 1 GROUP BY id_process_rule)
+SELECT d.event_pk, d.id_process_rule, d.delete_date, c.current_rows FROM deleted d JOIN cur c USING (id_process_rule)"""
