@@ -235,3 +235,39 @@ def landed_json_write(spark: SparkSession, root: str, run_time: dt.datetime = DE
 AIR_FAILED_RESPONSES_SQL = """
 SELECT entity, CAST(landed_at AS DATE) AS day, count(*) FILTER (WHERE trim(body) = 'null') AS failed, count(*) AS landed
 FROM air_landing GROUP BY ALL HAVING count(*) FILTER (WHERE trim(body) = 'null') > 0"""
+
+# Reference SQL (DuckDB) for the flattened readings and the daily indicators, used by the tests.
+_MEASUREMENT_CTES = """
+m AS (SELECT path, body FROM air_landing WHERE entity = 'measurements' AND trim(body) <> 'null'),
+e AS (
+  SELECT path, pos, json_extract(body, '$.results[' || pos || ']') AS el
+  FROM m, LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(json_extract(body, '$.results')), 0) AS BIGINT))) AS pos)
+),
+r AS (
+  SELECT path, pos, TRY_CAST(json_extract_string(el, '$.sensor_id') AS BIGINT) AS sensor_id,
+    TRY_CAST(json_extract_string(el, '$.datetime.utc') AS TIMESTAMPTZ) AS ts,
+    TRY_CAST(json_extract_string(el, '$.location_id') AS BIGINT) AS location_id,
+    json_extract_string(el, '$.parameter') AS parameter,
+    TRY_CAST(json_extract_string(el, '$.value') AS DOUBLE) AS value
+  FROM e
+),
+clean AS (
+  SELECT sensor_id, ts, location_id, parameter, value, coalesce(value >= 0, false) AS is_valid FROM (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id, ts ORDER BY path, pos) AS rn
+    FROM r WHERE sensor_id IS NOT NULL AND ts IS NOT NULL) WHERE rn = 1
+)
+"""
+
+AIR_MEASUREMENTS_CLEAN_SQL = "WITH " + _MEASUREMENT_CTES + " SELECT * FROM clean"
+
+AIR_DAILY_POLLUTANT_AVERAGES_SQL = "WITH " + _MEASUREMENT_CTES + """
+SELECT location_id, parameter, CAST(ts AS DATE) AS day, avg(value) AS avg_value, min(value) AS min_value,
+  max(value) AS max_value, count(*) AS readings, count(DISTINCT date_trunc('hour', ts)) AS hours_covered
+FROM clean WHERE is_valid GROUP BY ALL"""
+
+AIR_MEASUREMENT_GAPS_SQL = "WITH " + _MEASUREMENT_CTES + """,
+h AS (SELECT DISTINCT sensor_id, date_trunc('hour', ts) AS hour FROM clean),
+n AS (SELECT sensor_id, hour, lead(hour) OVER (PARTITION BY sensor_id ORDER BY hour) AS nxt FROM h)
+SELECT sensor_id, hour + INTERVAL 1 HOUR AS gap_start, nxt AS gap_end,
+  CAST(date_diff('hour', hour, nxt) - 1 AS BIGINT) AS missing_hours
+FROM n WHERE nxt IS NOT NULL AND date_diff('hour', hour, nxt) > 1"""
