@@ -21,26 +21,25 @@ PROCESS_TARGET = {SHIPMENTS_PROCESS: "raw.shipments_json", FLIGHTS_PROCESS: "bro
 LEDGER_SCHEMA = "process_code string, target_table string, file_path string, file_last_modified_date bigint, load_date timestamp"
 
 
+def relative_path(path: Column, folder: str) -> Column:
+    """``path`` (as Spark lists it, with a scheme) relative to the landing ``folder``."""
+    local = F.regexp_replace(path, r"^[a-zA-Z][a-zA-Z0-9+.\-]*:/*", "/")
+    prefix = "/" + folder.split(":", 1)[-1].strip("/") + "/"
+    return F.when(local.startswith(prefix), F.substring(local, len(prefix) + 1, 1 << 30)).otherwise(local)
+
+
 def read_landing(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """List a landing folder recursively as a landing listing (``binaryFile`` source)."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(folder)
-    prefix = folder.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(prefix.split(":", 1)[-1].lstrip("/")), "")
     return df.select(
-        rel.alias("path"), F.unix_millis("modificationTime").alias("modified_ms"), F.col("length").alias("size_bytes"), "content"
+        relative_path(F.col("path"), folder).alias("path"), F.unix_millis("modificationTime").alias("modified_ms"),
+        F.col("length").alias("size_bytes"), "content",
     )
 
 
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?{}[]\|()" else ch)
-    return "".join(out)
-
-
 def suffix_match(path: Column, suffixes: Sequence[str]) -> Column:
     cond = F.lit(False)
     for s in suffixes:

@@ -17,16 +17,12 @@ from dimloom.functions.scalars import null_markers_to_null
 from dimloom.plans.file_ingest import append_by_file, file_key
 from dimloom.plans.flights import BRONZE_COLUMNS, BRONZE_SCHEMA
 from dimloom.sources.json_arrays import split_json_arrays
+from dimloom.sources.landing import relative_path
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 RAW_COLUMNS = ["file_path", "element_index", "payload", "ingestion_timestamp", "process_start_timestamp"]
 
 
-def _relative(path_col, folder: str):
-    base = folder.rstrip("/").split(":", 1)[-1].lstrip("/")
-    return F.regexp_replace(path_col, r"^[a-z]+:/*" + base.replace(".", r"\.") + "/", "")
-
-
 def _drain(stream: DataFrame, handler, checkpoint: str) -> None:
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -42,7 +38,7 @@ def ingest_json_stream(spark: SparkSession, folder: str, checkpoint: str, raw_ta
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = batch.select(
-            _relative(F.col("path"), folder).alias("path"), F.unix_millis("modificationTime").alias("modified_ms"), "content"
+            relative_path(F.col("path"), folder).alias("path"), F.unix_millis("modificationTime").alias("modified_ms"), "content"
         ).where(F.col("path").startswith(prefix) & (F.col("path").endswith(".json") | F.col("path").endswith(".json.gz")))
         elements, rejected = split_json_arrays(files)
         rows = elements.join(files.select(F.col("path").alias("file_path"), "modified_ms"), "file_path").select(
@@ -68,7 +64,7 @@ def load_csv_stream(spark: SparkSession, folder: str, checkpoint: str, bronze_ta
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             *[null_markers_to_null(F.col(c), ("null",)).alias(c) for c in BRONZE_COLUMNS],
-            _relative(F.col("_abs_path"), folder).alias("file_path"),
+            relative_path(F.col("_abs_path"), folder).alias("file_path"),
             F.unix_millis("_mtime").alias("_ms"),
         )
         append_by_file(rows.withColumn("file_key", file_key(F.col("file_path"), F.col("_ms"))).drop("_ms"), bronze_target)
