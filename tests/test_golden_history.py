@@ -94,3 +94,14 @@ def test_numeric_text_counts_as_number(spark, text, rule):
     events = spark.createDataFrame([row[:7] + (payload,)], EVENT_SCHEMA)
     lk = rh.Lookups.current(*lookups(spark))
     assert rh.build_fact(events, lk).collect()[0].id_process_rule == rule
+
+
+def test_status_dwell_counts_each_interval_once(spark):
+    from dimloom.plans import rule_reports as rr
+
+    rows = [event("a", 1, ts(1), status=1, docs=[1, 2]), event("b", 1, ts(3), status=2), event("c", 2, ts(1), status=1),
+            event("d", 2, ts(2), status=1)]
+    got = {r.id_process_status: r for r in rr.status_dwell(build(spark, rows)).collect()}
+    assert (got[1].closed_intervals, got[1].open_intervals) == (2, 1)
+    assert got[1].avg_hours == (48 + 24) / 2
+    assert (got[2].closed_intervals, got[2].open_intervals) == (0, 1)
