@@ -150,7 +150,7 @@ def extract_events(events: DataFrame, variant: LoadVariant = OPTIMIZED) -> DataF
     shuffle, dropping the free text); keep one copy of re-delivered events;
     order the events of each entity to fill the next time and the rank.
 
-    The result carries the contract columns plus internal ones
+    The result carries the public columns plus internal ones
     (``filled_next``, ``metadata``, ``_docs``, ``_mats``, ``top_*``).
     """
     ev = drop_zero_length(events)
