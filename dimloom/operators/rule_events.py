@@ -153,14 +153,18 @@ def extract_events(events: DataFrame, variant: LoadVariant = OPTIMIZED) -> DataF
     The result carries the public columns plus internal ones
     (``filled_next``, ``metadata``, ``_docs``, ``_mats``, ``top_*``).
     """
-    ev = drop_zero_length(events)
+    ev = drop_zero_length(events).withColumn("_bucket", time_bucket(F.col("event_date")))
+    if ev.rdd.getNumPartitions() < ev.sparkSession.sparkContext.defaultParallelism:
+        # Too few input splits to parse in parallel (a small file is one split): spread the raw
+        # rows by the ordering window's keys first, so the window reuses this partitioning.
+        ev = ev.repartition("event_pk", "_bucket")
     payload = F.parse_json(F.col("payload"))
     meta_action = F.get_json_object(F.col("metadata"), "$.action")
     typed = ev.select(
         "event_id", "event_pk", "event_name", "event_date", "next_event_date", "ingest_date", "metadata",
         classify_action(F.col("event_name"), meta_action, variant).alias("action"),
         *payload_columns(payload, variant),
-        time_bucket(F.col("event_date")).alias("_bucket"),
+        "_bucket",
     )
     if variant.missing_ids_as_unknown:
         typed = typed.withColumn("id_process_rule", F.coalesce("id_process_rule", F.lit(UNKNOWN_ID).cast("bigint")))
