@@ -22,6 +22,7 @@ from dimloom.functions.scalars import (
     parse_iso_timestamp,
 )
 from dimloom.operators.sequence import sequence_within_key, time_bucket
+from dimloom.sources.tables import spread_small_input
 
 # Event name that marks a delete in the optimized load.
 DELETE_EVENT_NAME = "RULEDelete"
@@ -154,10 +155,8 @@ def extract_events(events: DataFrame, variant: LoadVariant = OPTIMIZED) -> DataF
     (``filled_next``, ``metadata``, ``_docs``, ``_mats``, ``top_*``).
     """
     ev = drop_zero_length(events).withColumn("_bucket", time_bucket(F.col("event_date")))
-    if ev.rdd.getNumPartitions() < ev.sparkSession.sparkContext.defaultParallelism:
-        # Too few input splits to parse in parallel (a small file is one split): spread the raw
-        # rows by the ordering window's keys first, so the window reuses this partitioning.
-        ev = ev.repartition("event_pk", "_bucket")
+    # A small input is spread by the ordering window's keys, so the window reuses that partitioning.
+    ev = spread_small_input(ev, "event_pk", "_bucket")
     payload = F.parse_json(F.col("payload"))
     meta_action = F.get_json_object(F.col("metadata"), "$.action")
     typed = ev.select(

@@ -24,7 +24,7 @@ from dimloom.functions.scalars import (
 from dimloom.operators import dimensions as dims
 from dimloom.operators.intervals import interval_overlaps, point_in_time_join
 from dimloom.session import run_dir
-from dimloom.sources.tables import scan_table
+from dimloom.sources.tables import scan_table, spread_small_input
 
 # Bronze column order of the landed flight CSV files (loaded by position).
 BRONZE_COLUMNS = [
@@ -67,7 +67,9 @@ def _whole_number(text: Column) -> Column:
 
 def type_flights(bronze: DataFrame) -> DataFrame:
     """All-string bronze rows typed to the silver columns (no deduplication yet)."""
-    b = bronze.select(*[null_markers_to_null(F.col(c)).alias(c) for c in BRONZE_COLUMNS])
+    b = spread_small_input(bronze, "flightnum", "departure_timestamp").select(
+        *[null_markers_to_null(F.col(c)).alias(c) for c in BRONZE_COLUMNS]
+    )
     amount, currency = parse_money(F.col("avgticketprice"))
     departure = F.regexp_replace(F.col("departure_timestamp"), "T", " ").try_cast("timestamp_ntz")
     typed = b.select(
