@@ -614,3 +614,22 @@ c AS (SELECT price_text, CASE WHEN price_text IN ('NULL', 'null') THEN NULL ELSE
 SELECT price_text, TRY_CAST(regexp_replace(t, '[^0-9.+\-]', '', 'g') AS DOUBLE) AS amount,
   coalesce(regexp_replace(t, '[0-9.,+\- ]', '', 'g'), '-') AS currency
 FROM c"""
+
+
+def route_delays(silver: DataFrame) -> DataFrame:
+    """Per route (origin and destination airport codes): flights, delayed and cancelled shares, delay minutes."""
+    delayed = F.coalesce(F.col("is_flight_delayed"), F.lit(False))
+    cancelled = F.coalesce(F.col("is_cancelled"), F.lit(False))
+    return silver.groupBy("origin_airport_id", "destination_airport_id").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(delayed).alias("delayed_flights"),
+        (F.count_if(delayed) / F.count(F.lit(1))).alias("delayed_share"),
+        (F.count_if(cancelled) / F.count(F.lit(1))).alias("cancelled_share"),
+        F.avg(F.when(delayed, F.col("flight_delay_min"))).alias("avg_delay_min"),
+        F.max(F.when(delayed, F.col("flight_delay_min"))).alias("max_delay_min"),
+    )
+
+
+def route_delay_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Delay and cancellation profile of every route, from silver flights."""
+    return route_delays(_silver(spark, root))

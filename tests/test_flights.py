@@ -113,3 +113,15 @@ def test_resample_is_exact_and_reproducible(spark):
     a = fl.resample(df, 120, seed=2)
     assert a.count() == 120
     assert sorted(r.v for r in a.collect()) == sorted(r.v for r in fl.resample(df, 120, seed=2).collect())
+
+
+def test_route_delays(spark):
+    rows = [_flight("F1", "2024-01-01 00:00:00", flightdelay="true", flightdelaymin="30"),
+            _flight("F2", "2024-01-01 01:00:00", flightdelay="false", flightdelaymin="0", cancelled="true"),
+            _flight("F3", "2024-01-01 02:00:00", flightdelay="true", flightdelaymin="90"),
+            _flight("F4", "2024-01-01 03:00:00", origin="ZZZ")]
+    got = {(r.origin_airport_id, r.destination_airport_id): r for r in fl.route_delays(fl.silver_from_bronze(_bronze(spark, rows))).collect()}
+    r = got[("AAA", "BBB")]
+    assert (r.flights, r.delayed_flights, r.avg_delay_min, r.max_delay_min) == (3, 2, 60.0, 90)
+    assert abs(r.cancelled_share - 1 / 3) < 1e-9
+    assert got[("ZZZ", "BBB")].flights == 1
