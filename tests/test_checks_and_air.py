@@ -67,3 +67,31 @@ def test_measurements_dedupe_gaps_and_failures(spark):
     assert (daily.readings, daily.max_value, daily.hours_covered) == (3, 40.0, 3)
     flags = aq.alert_flags(aq.clean_measurements(df), {"pm25": 35.0}).collect()[0]
     assert (flags.hours_over, flags.alert, flags.peak) == (1, True, 40.0)
+
+
+def test_rerun_after_failed_ledger_write_adds_no_duplicates(spark):
+    import gzip
+
+    from dimloom.plans import file_ingest
+    from dimloom.session import run_dir
+
+    # made-up landed files: one good array, one truncated file
+    files = spark.createDataFrame(
+        [("landing/shipments/a.json.gz", 10, 1, gzip.compress(b'[{"shipment_id": 1}, {"shipment_id": 2}]')),
+         ("landing/shipments/b.json", 20, 1, b'[{"shipment_id": 3},')],
+        "path string, modified_ms bigint, size_bytes bigint, content binary",
+    )
+    base = run_dir(spark, "ingest_rerun_test")
+    empty_ledger = spark.createDataFrame([], landing.LEDGER_SCHEMA)
+    start = dt.datetime(2024, 1, 1)
+    # the first run's ledger write "failed": the second run sees an empty ledger again
+    file_ingest.ingest_json_files(spark, files, empty_ledger, f"{base}/raw", f"{base}/ledger_lost", f"{base}/q", start)
+    file_ingest.ingest_json_files(spark, files, empty_ledger, f"{base}/raw", f"{base}/ledger", f"{base}/q", start)
+    raw = spark.read.parquet(f"{base}/raw")
+    assert sorted((r.file_path, r.element_index) for r in raw.collect()) == [("landing/shipments/a.json.gz", 0), ("landing/shipments/a.json.gz", 1)]
+    ledger = spark.read.parquet(f"{base}/ledger").collect()
+    assert [r.file_path for r in ledger] == ["landing/shipments/a.json.gz"]
+    assert {r.file_path for r in spark.read.parquet(f"{base}/q").collect()} == {"landing/shipments/b.json"}
+    # with the ledger in place, a third run loads nothing new
+    file_ingest.ingest_json_files(spark, files, spark.read.parquet(f"{base}/ledger"), f"{base}/raw", f"{base}/ledger", f"{base}/q", start)
+    assert spark.read.parquet(f"{base}/raw").count() == 2
