@@ -105,3 +105,39 @@ def test_status_dwell_counts_each_interval_once(spark):
     assert (got[1].closed_intervals, got[1].open_intervals) == (2, 1)
     assert got[1].avg_hours == (48 + 24) / 2
     assert (got[2].closed_intervals, got[2].open_intervals) == (0, 1)
+
+
+def test_dimension_change_with_and_without_season_guard(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from dimloom.plans import fact_maintenance as fm
+
+    art, raw, color, order = lookups(spark)
+    events = spark.createDataFrame([event("a", 1, ts(1))], EVENT_SCHEMA)
+    fact = rh.build_fact(events, rh.Lookups.current(art, raw, color, order))
+    assert fact.collect()[0].id_season == 10
+    # the only changed article moves from season 10 to 12 after the last watermark
+    new_art = spark.createDataFrame([(7, 1, 2, 12, 3, 1, dt.datetime(2024, 2, 1))], art.schema)
+    marks = spark.createDataFrame([("dim_article", "fact_rule_status", dt.datetime(2024, 1, 15), dt.datetime(2024, 1, 15)),
+                                   ("dim_raw", "fact_rule_status", dt.datetime(2024, 1, 15), dt.datetime(2024, 1, 15))],
+                                  "source string, target string, delta_value timestamp, modification_date timestamp")
+    changed = fm.changed_members(new_art, raw, marks)
+    assert [(r.id, r.is_new, r.min_changed_season) for r in changed.where("dimension = 'article'").collect()] == [(7, True, 12)]
+    lk = rh.Lookups.current(new_art, raw, color, order)
+    guarded = fm.propagate_dimensions(fact, lk, changed, F.current_timestamp(), F.lit("tester"), guard=True).collect()[0]
+    open_ = fm.propagate_dimensions(fact, lk, changed, F.current_timestamp(), F.lit("tester"), guard=False).collect()[0]
+    assert (guarded.id_season, guarded._updated) == (10, False)
+    assert (open_.id_season, open_._updated, open_.modification_user) == (12, True, "tester")
+
+
+def test_expiry_closes_at_first_new_event_and_flags_late_rows(spark):
+    from dimloom.operators.rule_events import extract_events
+    from dimloom.plans import fact_maintenance as fm
+
+    fact = build(spark, [event("a", 1, ts(1)), event("b", 2, ts(5))])
+    batch = extract_events(spark.createDataFrame([event("c", 1, ts(3)), event("d", 2, ts(4), name="RULEDelete")], EVENT_SCHEMA))
+    got = {r.id_process_rule: r for r in fm.expire_current(fact, batch).collect()}
+    assert (got[1].end_date.day, got[1].is_actual, got[1].needs_rebuild) == (3, 0, False)
+    assert (got[2].end_date.year, got[2].is_actual, got[2].needs_rebuild) == (9999, 1, True)
