@@ -255,3 +255,29 @@ deleted AS (SELECT event_pk, TRY_CAST(json_extract_string(payload, '$.RULE.PROCE
   WHERE json_extract_string(metadata, '$.action') = 'DELETE' AND event_date < TIMESTAMPTZ '2024-07-01 00:00:00+00'),
 cur AS (SELECT id_process_rule, count(*) AS current_rows FROM fact WHERE is_actual = 1 GROUP BY id_process_rule)
 SELECT d.event_pk, d.id_process_rule, d.delete_date, c.current_rows FROM deleted d JOIN cur c USING (id_process_rule)"""
+
+# Lookup attributes of every grain row (deletes included), as the fact enrichment resolves them.
+RULE_FACT_ENRICHMENT_SQL = "WITH " + with_events(GRAIN_CTES) + """,
+art AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_article ORDER BY modification_date DESC NULLS FIRST,
+    id_brand DESC NULLS LAST, id_season DESC NULLS LAST, id_section DESC NULLS LAST, id_product DESC NULLS LAST) AS r
+    FROM dim_article WHERE is_last_version = 1 AND id_article <> -1) WHERE r = 1
+), raw AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_raw ORDER BY modification_date DESC NULLS FIRST,
+    id_brand DESC NULLS LAST, id_season DESC NULLS LAST, id_section DESC NULLS LAST, id_product DESC NULLS LAST) AS r
+    FROM dim_raw WHERE is_last_version = 1 AND id_raw <> -1) WHERE r = 1
+), col AS (
+  SELECT id_article, id_color, max(cod_article) AS cod_article FROM dim_article_color WHERE is_last_version = 1 GROUP BY ALL
+), ord AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_order ORDER BY modification_date DESC NULLS FIRST,
+    id_raw_material_order DESC) AS r FROM raw_order) WHERE r = 1
+)
+SELECT g.id_process_rule, g.id_article, g.id_raw, g.id_color, g.id_order, g.start_date, g.id_document_process,
+  coalesce(c.cod_article, -1) AS cod_article, coalesce(o.id_raw_material_order, -1) AS id_raw_material_order,
+  coalesce(a.id_brand, w.id_brand, -1) AS id_brand, coalesce(a.id_section, w.id_section, -1) AS id_section,
+  coalesce(a.id_season, w.id_season, -1111) AS id_season, coalesce(a.id_product, w.id_product, -1) AS id_product
+FROM g_rows g
+LEFT JOIN art a ON a.id_article = g.id_article
+LEFT JOIN raw w ON w.id_raw = g.id_raw
+LEFT JOIN col c ON c.id_article = g.id_article AND c.id_color = g.id_color
+LEFT JOIN ord o ON o.id_order = g.id_order AND g.id_order <> -1"""
