@@ -281,3 +281,31 @@ LEFT JOIN art a ON a.id_article = g.id_article
 LEFT JOIN raw w ON w.id_raw = g.id_raw
 LEFT JOIN col c ON c.id_article = g.id_article AND c.id_color = g.id_color
 LEFT JOIN ord o ON o.id_order = g.id_order AND g.id_order <> -1"""
+
+# Events that cannot enter the fact, with the first failing reason.
+RULE_EVENT_QUARANTINE_SQL = r"""
+WITH ev AS (SELECT DISTINCT event_id, event_pk, payload FROM rule_events),
+ids AS (
+  SELECT event_id, event_pk, payload,
+    json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.RULE') = 'OBJECT' AS good,
+    json_type(payload, '$.RULE.PROCESS_RULE_id') AS rt, json_extract_string(payload, '$.RULE.PROCESS_RULE_id') AS rv,
+    json_type(payload, '$.RULE.PROCESS_status_id') AS st, json_extract_string(payload, '$.RULE.PROCESS_status_id') AS sv
+  FROM ev
+),
+checked AS (
+  SELECT *,
+    CASE WHEN rt IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(rv AS BIGINT)
+         WHEN rt = 'VARCHAR' AND regexp_full_match(trim(rv), '[+-]?[0-9]+') THEN TRY_CAST(trim(rv) AS BIGINT)
+         WHEN rt = 'DOUBLE' AND TRY_CAST(rv AS DOUBLE) = floor(TRY_CAST(rv AS DOUBLE)) THEN TRY_CAST(TRY_CAST(rv AS DOUBLE) AS BIGINT) END AS rule_id,
+    CASE WHEN st IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(sv AS BIGINT)
+         WHEN st = 'VARCHAR' AND regexp_full_match(trim(sv), '[+-]?[0-9]+') THEN TRY_CAST(trim(sv) AS BIGINT)
+         WHEN st = 'DOUBLE' AND TRY_CAST(sv AS DOUBLE) = floor(TRY_CAST(sv AS DOUBLE)) THEN TRY_CAST(TRY_CAST(sv AS DOUBLE) AS BIGINT) END AS status_id
+  FROM ids
+)
+SELECT event_id, event_pk, reason FROM (
+  SELECT event_id, event_pk,
+    CASE WHEN NOT coalesce(good, false) THEN 'bad_payload'
+         WHEN rule_id IS NULL THEN 'no_rule_id'
+         WHEN status_id IS NULL THEN 'no_status'
+         WHEN event_pk IS DISTINCT FROM 'RULE#' || CAST(rule_id AS VARCHAR) THEN 'key_mismatch' END AS reason
+  FROM checked) WHERE reason IS NOT NULL"""
