@@ -309,3 +309,19 @@ SELECT event_id, event_pk, reason FROM (
          WHEN status_id IS NULL THEN 'no_status'
          WHEN event_pk IS DISTINCT FROM 'RULE#' || CAST(rule_id AS VARCHAR) THEN 'key_mismatch' END AS reason
   FROM checked) WHERE reason IS NOT NULL"""
+
+# Entities touched since 2024-03-31 22:00 UTC (two hour boundaries before 2024-04-01 00:30), with their whole history.
+LOOKBACK_CHANGED_EVENTS_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, event_pk, event_date, ingest_date, payload FROM rule_events),
+w AS (SELECT TIMESTAMPTZ '2024-03-31 22:00:00+00' AS ws),
+t1 AS (SELECT DISTINCT event_pk, 1 AS why FROM ev, w WHERE ingest_date >= ws),
+arts AS (SELECT DISTINCT id_article FROM dim_article, w WHERE modification_date >= ws),
+raws AS (SELECT DISTINCT id_raw FROM dim_raw, w WHERE modification_date >= ws),
+t2 AS (SELECT DISTINCT e.event_pk, 2 AS why FROM ev e
+       JOIN arts a ON TRY_CAST(json_extract_string(e.payload, '$.RULE.article_id') AS BIGINT) = a.id_article),
+t3 AS (SELECT DISTINCT e.event_pk, 3 AS why FROM ev e
+       JOIN raws r ON TRY_CAST(json_extract_string(e.payload, '$.RULE.raw_material_code') AS BIGINT) = r.id_raw),
+t AS (SELECT event_pk, min(why) AS why FROM (SELECT * FROM t1 UNION ALL SELECT * FROM t2 UNION ALL SELECT * FROM t3) GROUP BY event_pk)
+SELECT e.event_id, e.event_pk, e.event_date, e.ingest_date,
+  CASE t.why WHEN 1 THEN 'event' WHEN 2 THEN 'article' ELSE 'raw' END AS reason
+FROM (SELECT DISTINCT event_id, event_pk, event_date, ingest_date FROM ev) e JOIN t USING (event_pk)"""
