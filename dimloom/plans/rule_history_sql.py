@@ -325,3 +325,26 @@ t AS (SELECT event_pk, min(why) AS why FROM (SELECT * FROM t1 UNION ALL SELECT *
 SELECT e.event_id, e.event_pk, e.event_date, e.ingest_date,
   CASE t.why WHEN 1 THEN 'event' WHEN 2 THEN 'article' ELSE 'raw' END AS reason
 FROM (SELECT DISTINCT event_id, event_pk, event_date, ingest_date FROM ev) e JOIN t USING (event_pk)"""
+
+# Current members flagged as changed since their dimension's latest watermark.
+CHANGED_DIMENSION_MEMBERS_SQL = """
+WITH marks AS (SELECT source, max(delta_value) AS w FROM watermarks WHERE target = 'fact_rule_status' GROUP BY source),
+members AS (""" + CURRENT_DIMENSION_MEMBERS_SQL + """),
+flagged AS (
+  SELECT m.dimension, m.id, m.id_season, m.modification_date,
+    coalesce(m.modification_date >= k.w, false) AS is_new
+  FROM members m LEFT JOIN marks k ON k.source = CASE WHEN m.dimension = 'article' THEN 'dim_article' ELSE 'dim_raw' END
+)
+SELECT f.*, (SELECT min(id_season) FROM flagged g WHERE g.dimension = f.dimension AND g.is_new) AS min_changed_season
+FROM flagged f"""
+
+# The watermark log after this run's two rows (run time 2024-07-02 04:52:00.123456 UTC), latest flagged.
+WATERMARK_ADVANCE_SQL = """
+WITH log AS (
+  SELECT source, target, delta_value, modification_date FROM watermarks
+  UNION ALL SELECT 'dim_article', 'fact_rule_status', TIMESTAMPTZ '2024-07-02 04:52:00+00', TIMESTAMPTZ '2024-07-02 04:52:00.123456+00'
+  UNION ALL SELECT 'dim_raw', 'fact_rule_status', TIMESTAMPTZ '2024-07-02 04:52:00+00', TIMESTAMPTZ '2024-07-02 04:52:00.123456+00'
+)
+SELECT source, target, delta_value, modification_date,
+  row_number() OVER (PARTITION BY source, target ORDER BY delta_value DESC, modification_date DESC) = 1 AS latest
+FROM log"""
