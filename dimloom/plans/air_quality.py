@@ -271,3 +271,20 @@ n AS (SELECT sensor_id, hour, lead(hour) OVER (PARTITION BY sensor_id ORDER BY h
 SELECT sensor_id, hour + INTERVAL 1 HOUR AS gap_start, nxt AS gap_end,
   CAST(date_diff('hour', hour, nxt) - 1 AS BIGINT) AS missing_hours
 FROM n WHERE nxt IS NOT NULL AND date_diff('hour', hour, nxt) > 1"""
+
+_LEVELS_SQL = "(VALUES " + ", ".join(f"('{k}', {v})" for k, v in DEFAULT_ALERT_LEVELS.items()) + ") AS lv(parameter, level)"
+_THRESHOLDS_SQL = "(VALUES " + ", ".join(f"('{k}', {v})" for k, v in DEFAULT_THRESHOLDS.items()) + ") AS th(parameter, threshold)"
+
+AIR_DAILY_ALERT_FLAGS_SQL = "WITH " + _MEASUREMENT_CTES + """
+SELECT c.location_id, c.parameter, CAST(c.ts AS DATE) AS day,
+  count(DISTINCT CASE WHEN c.value > lv.level THEN date_trunc('hour', c.ts) END) AS hours_over,
+  count(DISTINCT CASE WHEN c.value > lv.level THEN date_trunc('hour', c.ts) END) >= 1 AS alert,
+  max(c.value) AS peak
+FROM clean c LEFT JOIN """ + _LEVELS_SQL + """ USING (parameter)
+WHERE c.is_valid GROUP BY ALL"""
+
+AIR_DAYS_ABOVE_THRESHOLD_SQL = "WITH " + _MEASUREMENT_CTES + """,
+daily AS (SELECT location_id, parameter, CAST(ts AS DATE) AS day, avg(value) AS avg_value FROM clean WHERE is_valid GROUP BY ALL)
+SELECT d.location_id, d.parameter, count(*) AS days, count(*) FILTER (WHERE d.avg_value > th.threshold) AS days_above,
+  count(*) FILTER (WHERE d.avg_value > th.threshold) / count(*) AS share_above
+FROM daily d JOIN """ + _THRESHOLDS_SQL + """ USING (parameter) GROUP BY d.location_id, d.parameter"""
