@@ -288,3 +288,26 @@ daily AS (SELECT location_id, parameter, CAST(ts AS DATE) AS day, avg(value) AS
 SELECT d.location_id, d.parameter, count(*) AS days, count(*) FILTER (WHERE d.avg_value > th.threshold) AS days_above,
   count(*) FILTER (WHERE d.avg_value > th.threshold) / count(*) AS share_above
 FROM daily d JOIN """ + _THRESHOLDS_SQL + """ USING (parameter) GROUP BY d.location_id, d.parameter"""
+
+AIR_LOCATION_SENSORS_SQL = """
+WITH l AS (SELECT path, landed_at, body FROM air_landing WHERE entity = 'locations' AND trim(body) <> 'null'),
+e AS (
+  SELECT path, landed_at, json_extract(body, '$.results[' || pos || ']') AS loc
+  FROM l, LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(json_extract(body, '$.results')), 0) AS BIGINT))) AS pos)
+),
+latest AS (
+  SELECT * FROM (SELECT *, TRY_CAST(json_extract_string(loc, '$.id') AS BIGINT) AS location_id,
+    row_number() OVER (PARTITION BY TRY_CAST(json_extract_string(loc, '$.id') AS BIGINT) ORDER BY landed_at DESC, path DESC) AS r
+    FROM e) WHERE r = 1 AND location_id IS NOT NULL
+),
+s AS (
+  SELECT latest.*, json_extract(loc, '$.sensors[' || i || ']') AS sensor
+  FROM latest, LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(json_extract(loc, '$.sensors')), 0) AS BIGINT))) AS i)
+)
+SELECT location_id, TRY_CAST(json_extract_string(sensor, '$.id') AS BIGINT) AS sensor_id,
+  json_extract_string(loc, '$.name') AS location_name, json_extract_string(loc, '$.locality') AS locality,
+  json_extract_string(loc, '$.country.code') AS country_code,
+  TRY_CAST(json_extract_string(loc, '$.coordinates.latitude') AS DOUBLE) AS latitude,
+  TRY_CAST(json_extract_string(loc, '$.coordinates.longitude') AS DOUBLE) AS longitude,
+  json_extract_string(sensor, '$.parameter.name') AS parameter, json_extract_string(sensor, '$.parameter.units') AS units
+FROM s WHERE TRY_CAST(json_extract_string(sensor, '$.id') AS BIGINT) IS NOT NULL"""
