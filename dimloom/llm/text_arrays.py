@@ -20,6 +20,8 @@ SPACES = b" \t\n\x0b\x0c\r"
 
 _WORD_BYTE = np.ones(256, dtype=bool)
 _WORD_BYTE[list(SPACES)] = False
+_EDGE_MARK = np.zeros(256, dtype=bool)
+_EDGE_MARK[list(b".,;:!?*#$%&|<>\"'()[]{}-_")] = True
 _MULTIPLIER = 0x9E3779B97F4A7C1B
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _SHIFT = np.uint64(32)
@@ -112,6 +114,14 @@ class TextSlice:
         """A 64-bit hash of every word."""
         return SpanHasher(weights[self.data]).spans(self.starts, self.ends)
 
+    def trimmed(self) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the words without up to three marks at either side."""
+        starts, ends = self.starts.copy(), self.ends.copy()
+        for _ in range(3 if len(starts) else 0):
+            ends -= (ends > starts) & _EDGE_MARK[self.data[ends - 1]]
+            starts += (ends > starts) & _EDGE_MARK[self.data[np.minimum(starts, len(self.data) - 1)]]
+        return starts, ends
+
     def sums(self, flags: np.ndarray) -> np.ndarray:
         """Per document, the sum of a value given for every byte."""
         return _sums(flags, self.offsets)
@@ -124,6 +134,13 @@ class TextSlice:
         return self.data[self.offsets[i] : self.offsets[i + 1]].tobytes()
 
 
+def lower_latin(data: np.ndarray) -> np.ndarray:
+    """The bytes of a text with A-Z and the accented capitals of Latin-1 in lower case."""
+    after_lead = np.append(False, data[:-1] == 0xC3)
+    capital = ((data >= ord("A")) & (data <= ord("Z"))) | (after_lead & (data >= 0x80) & (data <= 0x9E) & (data != 0x97))
+    return data + capital.astype(np.uint8) * np.uint8(32)
+
+
 def with_leading_spaces(piece: TextSlice) -> TextSlice:
     """The same documents, each with a space before its text unless it is empty."""
     filled = (np.diff(piece.offsets) > 0).astype(np.int64)
