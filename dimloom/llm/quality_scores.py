@@ -92,6 +92,18 @@ def score_quality(documents: DataFrame, model: AdditiveModel, threshold: float =
     return scored.select("doc_id", held_out(scored.doc_id).alias("held_out"), "score", "predicted")
 
 
+def keep_good(documents: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``documents`` whose text scores ``threshold`` or more; all columns are kept."""
+    at = documents.columns.index("text")
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [model.score(text_features(piece)) >= threshold for piece in slices(batch.column(at))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0, dtype=bool), *good])))
+
+    return documents.mapInArrow(select, documents.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Learn quality from the labels table and score the whole documents table."""
     documents = scan_table(spark, folder, "documents")
