@@ -45,7 +45,8 @@ def suffix_min_later(df: DataFrame, key: str, ts: str, value: str, out: str, buc
     """
     bucket = "_sfx_bucket"
     staged = df.withColumn(bucket, F.date_trunc(bucket_unit, F.col(ts))).withColumn("_sfx_us", F.unix_micros(F.col(ts)))
-    inner = Window.partitionBy(key, bucket).orderBy("_sfx_us").rangeBetween(1, Window.unboundedFollowing)
+    # Later rows come first, so the frame only grows and every row is added once.
+    inner = Window.partitionBy(key, bucket).orderBy(F.col("_sfx_us").desc()).rangeBetween(Window.unboundedPreceding, -1)
     staged = staged.withColumn("_sfx_in", F.when(F.col(ts).isNotNull(), F.min(value).over(inner)))
     summary = staged.where(F.col(ts).isNotNull()).groupBy(key, bucket).agg(F.min(value).alias("_sfx_bmin"))
     later = Window.partitionBy(key).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)

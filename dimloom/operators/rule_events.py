@@ -22,7 +22,6 @@ from dimloom.functions.scalars import (
     parse_iso_timestamp,
 )
 from dimloom.operators.sequence import sequence_within_key, time_bucket
-from dimloom.sources.tables import spread_small_input
 
 # Event name that marks a delete in the optimized load.
 DELETE_EVENT_NAME = "RULEDelete"
@@ -155,9 +154,7 @@ def extract_events(events: DataFrame, variant: LoadVariant = OPTIMIZED) -> DataF
     (``filled_next``, ``metadata``, ``_docs``, ``_mats``, ``top_*``).
     """
     ev = drop_zero_length(events).withColumn("_bucket", time_bucket(F.col("event_date")))
-    # A small input is spread by the ordering window's keys, so the window reuses that partitioning.
-    ev = spread_small_input(ev, "event_pk", "_bucket")
-    payload = F.parse_json(F.col("payload"))
+    payload = F.try_parse_json(F.col("payload"))
     meta_action = F.get_json_object(F.col("metadata"), "$.action")
     typed = ev.select(
         "event_id", "event_pk", "event_name", "event_date", "next_event_date", "ingest_date", "metadata",

@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
-PUBLISHED_SCHEMA = "version string, path string, batch_id bigint"
+PUBLISHED_SCHEMA = "version string, path string, batch_id bigint, stream string"
 
 
 def write_clustered(df: DataFrame, path: str, by: str, partitions: int | None = None) -> None:
@@ -29,12 +30,12 @@ def write_clustered(df: DataFrame, path: str, by: str, partitions: int | None =
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str, cluster_by: str | None = None,
-                  extra: dict[str, DataFrame] | None = None, batch_id: int | None = None) -> str:
+                  extra: dict[str, DataFrame] | None = None, batch_id: int | None = None, stream: str | None = None) -> str:
     """Write a new version of the table at ``root`` and publish it.
 
     ``extra`` tables (e.g. the watermarks of the same load) are written into
     the version folder before the version is published, so they commit
-    together with the data.
+    together with the data. ``stream`` names the stream that ``batch_id`` counts.
     """
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     path = f"{root.rstrip('/')}/versions/{version}"
@@ -44,29 +45,42 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, cluster_by: str
         df.write.mode("errorifexists").parquet(f"{path}/data")
     for name, table in (extra or {}).items():
         table.write.mode("errorifexists").parquet(f"{path}/{name}")
-    spark.createDataFrame([(version, path, batch_id)], "version string, path string, batch_id bigint").coalesce(1).write.mode("append").json(
+    spark.createDataFrame([(version, path, batch_id, stream)], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").json(
         f"{root.rstrip('/')}/_published"
     )
     return path
 
 
-def published_path(spark: SparkSession, root: str) -> str | None:
-    """Folder of the latest published version of the table at ``root``, or None."""
+def published_versions(spark: SparkSession, root: str) -> DataFrame | None:
+    """The log of published versions of the table at ``root``, or None if it has none yet.
+
+    Any other failure to read the log is raised: taking it for a missing table
+    would replace the table by the next batch alone.
+    """
     try:
-        log = spark.read.schema(PUBLISHED_SCHEMA).json(f"{root.rstrip('/')}/_published")
-    except Exception:
+        return spark.read.schema(PUBLISHED_SCHEMA).json(f"{root.rstrip('/')}/_published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    row = log.orderBy(F.col("version").desc()).select("path").limit(1).collect()
-    return row[0]["path"] if row else None
 
 
-def last_published_batch(spark: SparkSession, root: str) -> int | None:
-    """Largest stream batch id among published versions, or None."""
-    try:
-        log = spark.read.schema(PUBLISHED_SCHEMA).json(f"{root.rstrip('/')}/_published")
-    except Exception:
-        return None
-    return log.agg(F.max("batch_id")).first()[0]
+def latest_version(spark: SparkSession, root: str) -> Row | None:
+    """The log row of the latest published version, or None."""
+    log = published_versions(spark, root)
+    return log.orderBy(F.col("version").desc()).first() if log is not None else None
+
+
+def published_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the latest published version of the table at ``root``, or None."""
+    row = latest_version(spark, root)
+    return row["path"] if row else None
+
+
+def last_published_batch(spark: SparkSession, root: str, stream: str | None = None) -> int | None:
+    """Largest batch id of ``stream`` among published versions, or None."""
+    log = published_versions(spark, root)
+    return None if log is None else log.where(F.col("stream").eqNullSafe(F.lit(stream))).agg(F.max("batch_id")).first()[0]
 
 
 def read_published(spark: SparkSession, root: str, name: str = "data") -> DataFrame | None:

@@ -24,7 +24,7 @@ from dimloom.functions.scalars import (
 from dimloom.operators import dimensions as dims
 from dimloom.operators.intervals import interval_overlaps, point_in_time_join
 from dimloom.session import run_dir
-from dimloom.sources.tables import scan_table, spread_small_input
+from dimloom.sources.tables import scan_table
 
 # Bronze column order of the landed flight CSV files (loaded by position).
 BRONZE_COLUMNS = [
@@ -67,7 +67,7 @@ def _whole_number(text: Column) -> Column:
 
 def type_flights(bronze: DataFrame) -> DataFrame:
     """All-string bronze rows typed to the silver columns (no deduplication yet)."""
-    b = spread_small_input(bronze, "flightnum", "departure_timestamp").select(
+    b = bronze.select(
         *[null_markers_to_null(F.col(c)).alias(c) for c in BRONZE_COLUMNS]
     )
     amount, currency = parse_money(F.col("avgticketprice"))
@@ -564,8 +564,8 @@ def flight_timestamp_assign(spark: SparkSession, root: str, start: dt.datetime =
                             end: dt.datetime = dt.datetime(2024, 7, 2), seed: int = 2) -> DataFrame:
     """Assign departures inside a window and write the flights as CSV; return the files read back."""
     path = run_dir(spark, "flights_with_timestamps")
-    assign_timestamps(scan_table(spark, root, "raw_flights"), start, end, seed).write.option("header", True).csv(path)
-    return spark.read.schema(BRONZE_SCHEMA).option("header", True).csv(path)
+    assign_timestamps(scan_table(spark, root, "raw_flights"), start, end, seed).write.option("header", True).option("escape", '"').csv(path)
+    return spark.read.schema(BRONZE_SCHEMA).option("header", True).option("escape", '"').csv(path)
 
 
 # ---- incremental loads from landed CSV files ----------------------------------------------

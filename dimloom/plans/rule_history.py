@@ -151,7 +151,7 @@ def history_fact_full_build(spark: SparkSession, root: str) -> DataFrame:
     Readers keep seeing the previous version until the new one is complete.
     """
     fact = full_build(spark, root)
-    stored = write_fact(spark, fact, table_root(spark, "fact_rule_status"))
+    stored = write_fact(spark, fact, table_root(spark, "fact_rule_status", root))
     return stored.select(*FACT_COLUMNS)
 
 

@@ -8,6 +8,7 @@ for the tables a run writes. That folder is the cluster's
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -47,21 +48,19 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables: the session's checkpoint dir.
+    """The shared folder for written tables: the one that ``spark.checkpoint.dir`` names.
 
-    On a cluster this is set by the deployment and is visible to every
-    executor. Only when it is unset (local runs and tests) a private folder is
-    created and registered as the checkpoint dir.
+    On a cluster the deployment sets it, every executor sees it, and it is the
+    same for every application. Only a local session may leave it unset; it then
+    gets a private folder.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-    else:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dimloom-"))
-    return spark.sparkContext.getCheckpointDir()
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="dimloom-"))
+    return configured or context.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
@@ -75,6 +74,7 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def table_root(spark: SparkSession, name: str) -> str:
-    """The stable folder of a published table under the shared folder (versions live inside)."""
-    return f"{shared_dir(spark).rstrip('/')}/tables/{name}"
+def table_root(spark: SparkSession, name: str, folder: str) -> str:
+    """The stable folder of a published table built from the data in ``folder`` (versions live inside)."""
+    source = f"{os.path.basename(folder.rstrip('/'))}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{shared_dir(spark).rstrip('/')}/tables/{source}/{name}"

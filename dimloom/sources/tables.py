@@ -21,15 +21,3 @@ def scan_table(spark: SparkSession, root: str, name: str, mapping: dict[str, str
     ensure_utc(spark)
     physical = (mapping or {}).get(name, name)
     return spark.read.parquet(table_path(root, physical))
-
-
-def spread_small_input(df: DataFrame, *cols) -> DataFrame:
-    """Hash-spread ``df`` by ``cols`` when it has fewer splits than the cluster's parallelism.
-
-    A small file is a single split, so per-row parsing right after its scan
-    would run in one task. Large inputs already have many splits and are
-    returned unchanged (no extra shuffle).
-    """
-    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
-        return df.repartition(*cols) if cols else df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df

@@ -20,13 +20,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.rule_events import OPTIMIZED, LoadVariant, distinct_events, drop_zero_length
-from dimloom.operators.tables import append_rows, last_published_batch, published_path, write_version
+from dimloom.operators.tables import append_rows, last_published_batch, latest_version, published_path, published_versions, write_version
 from dimloom.plans.fact_maintenance import changed_members, new_watermarks, propagate_dimensions
 from dimloom.plans.rule_history import FACT_COLUMNS, STORED_COLUMNS, Lookups, build_fact, read_events
 from dimloom.session import run_dir, table_path
@@ -95,12 +95,23 @@ def apply_batch(
     return result.select(*STORED_COLUMNS)
 
 
+def applied_events(events: DataFrame) -> DataFrame:
+    """What a version records of the events it was the first to hold."""
+    return events.select("event_id").distinct()
+
+
 class FactLoader:
-    """Applies stream batches to a published fact and commits fact + watermarks together."""
+    """Applies stream batches to a published fact and commits fact, watermarks and applied events together.
+
+    Batch ids count within one stream, that is one checkpoint. A full refresh
+    starts another stream; the loader goes on with that of the latest version.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fact_root: str, variant: LoadVariant = OPTIMIZED):
+    def __init__(self, spark: SparkSession, root: str, fact_root: str, variant: LoadVariant = OPTIMIZED, stream: str | None = None):
         self.spark, self.root, self.fact_root, self.variant = spark, root, fact_root, variant
         self.runs_path = f"{fact_root.rstrip('/')}/_load_runs"
+        latest = latest_version(spark, fact_root)
+        self.stream = stream or (latest["stream"] if latest else None)
 
     def current_fact(self) -> DataFrame:
         path = published_path(self.spark, self.fact_root)
@@ -108,50 +119,53 @@ class FactLoader:
             return self.spark.createDataFrame([], build_fact(read_events(self.spark, self.root).limit(0), Lookups.read(self.spark, self.root)).schema)
         return self.spark.read.parquet(f"{path}/data")
 
+    def applied(self) -> DataFrame | None:
+        """Ids of all events that the fact holds, from the versions of this stream."""
+        versions = published_versions(self.spark, self.fact_root)
+        paths = [] if versions is None else [r["path"] for r in versions.where(F.col("stream").eqNullSafe(F.lit(self.stream))).select("path").collect()]
+        return self.spark.read.parquet(*[f"{p}/applied" for p in paths]).distinct() if paths else None
+
     def process(self, batch_raw: DataFrame, batch_id: int) -> None:
-        done = last_published_batch(self.spark, self.fact_root)
+        done = last_published_batch(self.spark, self.fact_root, self.stream)
         if done is not None and batch_id <= done:
             log.info("batch %d already published; skipped", batch_id)
             return
         read_time = dt.datetime.now(dt.timezone.utc)
         spark = self.spark
-        events = read_events(spark, self.root)
-        batch_raw = batch_raw.select(*events.columns).cache()
-        lo = batch_raw.agg(F.min("ingest_date")).first()[0]
-        if lo is None:
-            prior = events.where(F.lit(False))
-        else:
-            prior = events.where(F.col("ingest_date") < F.lit(lo))
-        lookups = Lookups.read(spark, self.root, self.variant)
-        marks = self._watermarks()
-        changed = changed_members(scan_table(spark, self.root, "dim_article"), scan_table(spark, self.root, "dim_raw"), marks)
-        run_ts = F.lit(read_time).cast("timestamp")
-        fact = apply_batch(self.current_fact(), batch_raw, prior, lookups, changed, run_ts, F.current_user(), self.variant)
-        write_version(spark, fact, self.fact_root, cluster_by="start_date", extra={"watermarks": new_watermarks(spark, read_time)}, batch_id=batch_id)
-        append_rows(
-            spark.createDataFrame([(batch_id, read_time, "SUCCEEDED")], "batch_id bigint, run_start timestamp, state string"),
-            self.runs_path,
-        )
-        batch_raw.unpersist()
+        try:
+            events = read_events(spark, self.root)
+            batch_raw = batch_raw.select(*events.columns)
+            applied = self.applied()
+            prior = events.where(F.lit(False)) if applied is None else events.join(applied, "event_id", "left_semi").select(*events.columns)
+            lookups = Lookups.read(spark, self.root, self.variant)
+            changed = changed_members(scan_table(spark, self.root, "dim_article"), scan_table(spark, self.root, "dim_raw"), self._watermarks())
+            run_ts = F.lit(read_time).cast("timestamp")
+            fact = apply_batch(self.current_fact(), batch_raw, prior, lookups, changed, run_ts, F.current_user(), self.variant)
+            together = {"watermarks": new_watermarks(spark, read_time), "applied": applied_events(batch_raw)}
+            write_version(spark, fact, self.fact_root, cluster_by="start_date", extra=together, batch_id=batch_id, stream=self.stream)
+        except Exception as error:
+            self._record_run(batch_id, read_time, "FAILED", str(error)[:2000])
+            raise
+        self._record_run(batch_id, read_time, "SUCCEEDED", None)
+
+    def _record_run(self, batch_id: int, read_time: dt.datetime, state: str, message: str | None) -> None:
+        row = (batch_id, read_time, state, message)
+        append_rows(self.spark.createDataFrame([row], "batch_id bigint, run_start timestamp, state string, error_message string"), self.runs_path)
 
     def _watermarks(self) -> DataFrame:
         """Watermarks of the source table plus those committed with published versions."""
         base = scan_table(self.spark, self.root, "watermarks")
-        try:
-            committed = self.spark.read.parquet(f"{self.fact_root.rstrip('/')}/versions/*/watermarks")
-            return base.unionByName(committed)
-        except Exception:
-            return base
-
-
-def event_stream(spark: SparkSession, root: str, since: Column | None = None) -> DataFrame:
-    """``rule_events`` of ``root`` as a streaming source with an explicit schema."""
-    schema = read_events(spark, root).schema
-    table = table_path(root, "rule_events")
-    if os.path.isdir(table.split(":", 1)[-1] if table.startswith("file:") else table):
-        stream = spark.readStream.schema(schema).parquet(table)
-    else:
-        stream = spark.readStream.schema(schema).option("pathGlobFilter", "rule_events.parquet").parquet(root)
+        versions = published_versions(self.spark, self.fact_root)
+        batches = [] if versions is None else [r["path"] for r in versions.where("batch_id >= 0").select("path").collect()]
+        return base.unionByName(self.spark.read.parquet(*[f"{p}/watermarks" for p in batches])) if batches else base
+
+
+def event_stream(spark: SparkSession, root: str, since: Column | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """``rule_events`` of ``root``, a file or a folder of files in any store, as a streaming source with an explicit schema."""
+    reader = spark.readStream.schema(read_events(spark, root).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(table_path(root, "rule_events"))
     return stream if since is None else stream.where(F.col("ingest_date") >= since)
 
 
@@ -166,43 +180,53 @@ def drain(loader: FactLoader, stream: DataFrame, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def publish_initial(spark: SparkSession, root: str, fact_root: str, before: Column) -> None:
+    """Build the fact from the events ingested before a time and publish it as the start of a stream."""
+    events = read_events(spark, root).where(F.col("ingest_date") < before)
+    fact = build_fact(events, Lookups.read(spark, root))
+    write_version(spark, fact, fact_root, cluster_by="start_date", extra={"applied": applied_events(events)}, batch_id=-1, stream=uuid.uuid4().hex)
+
+
 def history_fact_stream_load(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Full build up to the cutoff, then the remaining events as a stream, drained twice (a restart adds nothing)."""
     base = run_dir(spark, "fact_stream")
     fact_root, checkpoint = f"{base}/fact", f"{base}/checkpoint"
     c = F.lit(cutoff).cast("timestamp")
-    initial = build_fact(read_events(spark, root).where(F.col("ingest_date") < c), Lookups.read(spark, root))
-    write_version(spark, initial, fact_root, cluster_by="start_date", batch_id=-1)
-    loader = FactLoader(spark, root, fact_root)
-    drain(loader, event_stream(spark, root, since=c), checkpoint)
-    drain(loader, event_stream(spark, root, since=c), checkpoint)
-    return loader.current_fact().select(*FACT_COLUMNS)
+    publish_initial(spark, root, fact_root, c)
+    for _ in range(2):
+        drain(FactLoader(spark, root, fact_root), event_stream(spark, root, since=c), checkpoint)
+    return FactLoader(spark, root, fact_root).current_fact().select(*FACT_COLUMNS)
 
 
 def full_refresh(spark: SparkSession, root: str, fact_root: str, checkpoint: str) -> DataFrame:
     """Replay every event into an empty target through the stream, under a new checkpoint.
 
     The previous fact stays published until the replacement is committed; a
-    failure leaves it as it was. The new checkpoint sits after every replayed
-    row, so a following incremental run without new rows changes nothing.
+    failure leaves it as it was. Incremental runs then go on from ``checkpoint``
+    as a stream of their own, so the batch ids of earlier streams don't count.
     """
-    loader = FactLoader(spark, root, fact_root)
-    replay_root = f"{fact_root.rstrip('/')}_refresh"
-    replay = FactLoader(spark, root, replay_root)
+    stream = uuid.uuid4().hex
+    replay = FactLoader(spark, root, f"{fact_root.rstrip('/')}_refresh-{stream}", stream=stream)
     drain(replay, event_stream(spark, root), checkpoint)
-    rebuilt = replay.current_fact()
-    write_version(spark, rebuilt, loader.fact_root, cluster_by="start_date", batch_id=None)
-    return loader.current_fact()
+    applied = replay.applied()
+    extra = {
+        "applied": applied if applied is not None else applied_events(read_events(spark, root).limit(0)),
+        "watermarks": new_watermarks(spark, dt.datetime.now(dt.timezone.utc)),
+    }
+    done = last_published_batch(spark, replay.fact_root, stream)
+    write_version(spark, replay.current_fact(), fact_root, cluster_by="start_date", extra=extra, batch_id=-1 if done is None else done, stream=stream)
+    return FactLoader(spark, root, fact_root).current_fact()
 
 
 def history_fact_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh over an existing fact, then an incremental drain that finds nothing new."""
     base = run_dir(spark, "fact_refresh")
     fact_root = f"{base}/fact"
-    old = build_fact(read_events(spark, root).where(F.col("ingest_date") < F.lit(DEFAULT_CUTOFF).cast("timestamp")), Lookups.read(spark, root))
-    write_version(spark, old, fact_root, cluster_by="start_date", batch_id=-1)
-    refreshed = full_refresh(spark, root, fact_root, f"{base}/checkpoint")
-    return refreshed.select(*FACT_COLUMNS)
+    publish_initial(spark, root, fact_root, F.lit(DEFAULT_CUTOFF).cast("timestamp"))
+    full_refresh(spark, root, fact_root, f"{base}/checkpoint")
+    loader = FactLoader(spark, root, fact_root)
+    drain(loader, event_stream(spark, root), f"{base}/checkpoint")
+    return loader.current_fact().select(*FACT_COLUMNS)
 
 
 def replay_in_batches(spark: SparkSession, root: str, unit: str = "hour") -> DataFrame:
