@@ -165,7 +165,8 @@ def event_stream(spark: SparkSession, root: str, since: Column | None = None, fi
     reader = spark.readStream.schema(read_events(spark, root).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(table_path(root, "rule_events"))
+    # As a pattern, the path may be a single file too; a plain stream path must be a folder.
+    stream = reader.parquet(table_path(root, "rule_event[s]"))
     return stream if since is None else stream.where(F.col("ingest_date") >= since)
 
 
