@@ -187,12 +187,20 @@ def without_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     """
     folder = run_dir(documents.sparkSession, "distinct-documents")
     linked = link_copies(documents.select("doc_id", "text"), shingle_words, percent).where("doc_id IS NOT NULL")
-    chosen = stored(linked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("kept").alias("kept")).where("kept"), f"{folder}/chosen")
-    single = documents.join(chosen.where("n = 1"), "doc_id", "left_semi")
-    again = documents.join(F.broadcast(chosen.where("n > 1")) if chosen.where("n > 1").count() <= MAX_BROADCAST_IDS else chosen.where("n > 1"), "doc_id", "left_semi")
-    others = [c for c in documents.columns if c not in ("doc_id", "text")]
-    lowest = again.groupBy("doc_id").agg(F.min(F.struct("text", *others)).alias("row")).select("doc_id", "row.*").select(*documents.columns)
-    return single.select(*documents.columns).unionByName(lowest).unionByName(documents.where("doc_id IS NULL"))
+    decided = linked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("kept").alias("kept"))
+    # Most documents stay as they are, so only the others are listed: kept texts then need no shuffle while that list is short.
+    others = stored(decided.where("NOT kept OR n > 1"), f"{folder}/others")
+    repeated = others.where("kept")
+
+    def bounded(ids: DataFrame) -> DataFrame:
+        return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+    named = documents.where("doc_id IS NOT NULL")
+    single = named.join(bounded(others.select("doc_id")), "doc_id", "left_anti").select(*documents.columns)
+    again = named.join(bounded(repeated.select("doc_id")), "doc_id", "left_semi")
+    rest = [c for c in documents.columns if c not in ("doc_id", "text")]
+    lowest = again.groupBy("doc_id").agg(F.min(F.struct("text", *rest)).alias("row")).select("doc_id", "row.*").select(*documents.columns)
+    return single.unionByName(lowest).unionByName(documents.where("doc_id IS NULL"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
