@@ -77,9 +77,13 @@ def snapshot_update(snapshot: DataFrame, sightings: DataFrame, key: str, attrs:
     return closed.select(*chained.columns).unionByName(chained)
 
 
-def publish_scd2(history: DataFrame, key: str, id_col: str) -> DataFrame:
-    """The SCD2 dimension view: a version id of (key, valid_from) in front of the history."""
-    return history.select(version_key(F.col(key), F.col("valid_from")).alias(id_col), *history.columns)
+def publish_scd2(history: DataFrame, description: Sequence[str], id_col: str) -> DataFrame:
+    """The SCD2 dimension view: a version id of ``description`` and valid_from in front of the history.
+
+    Two descriptions of one key may start at the same time, so the key and the
+    time alone would not tell versions apart.
+    """
+    return history.select(version_key(*description, "valid_from").alias(id_col), *history.columns)
 
 
 def lookup_id(df: DataFrame, dim: DataFrame, on: dict[str, str], id_col: str, out: str) -> DataFrame:

@@ -24,7 +24,7 @@ DEFAULT_RUN_TIME = dt.datetime(2024, 7, 3, 6, 0, tzinfo=dt.timezone.utc)
 
 def is_failed(body: Column) -> Column:
     """The body is the JSON value null (surrounding white space ignored)."""
-    return F.trim(body) == "null"
+    return body.rlike(r"\A\s*null\s*\z")
 
 
 def response_elements(landing: DataFrame) -> DataFrame:

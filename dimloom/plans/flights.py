@@ -181,7 +181,7 @@ def airport_history(silver: DataFrame) -> DataFrame:
     """SCD2 airport versions: each distinct description opens at its first sighting."""
     chained = dims.chain_versions(airport_first_last(silver), "airport_code", AIRPORT_ATTRS)
     history = chained.select("airport_code", *AIRPORT_ATTRS, "valid_from", "valid_to", "is_current")
-    return dims.publish_scd2(history, "airport_code", "airport_id")
+    return dims.publish_scd2(history, ["airport_code", *AIRPORT_ATTRS], "airport_id")
 
 
 def airport_daily_replay(silver: DataFrame) -> DataFrame:
@@ -492,7 +492,8 @@ def flights_completeness_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flights_freshness_check(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, hours: int = 24) -> DataFrame:
-    return freshness_failure(_tables(spark, root).fact, now, hours)
+    """The fact has the departures of silver, so its latest one needs neither keys nor dimensions."""
+    return freshness_failure(_silver(spark, root), now, hours)
 
 
 def airport_overlap_check(spark: SparkSession, root: str) -> DataFrame:
@@ -505,9 +506,8 @@ def flights_data_tests(spark: SparkSession, root: str) -> DataFrame:
 
 def flights_gold_build(spark: SparkSession, root: str) -> DataFrame:
     """Write silver, airports, dimensions and fact, run the data tests, store their report, return the fact."""
-    folder = run_dir(spark, "flights_gold")
-    written = _tables(spark, root).written(spark, folder)
-    data_test_report(written).write.parquet(f"{folder}/data_test_report")
+    written = _tables(spark, root)
+    data_test_report(written).write.parquet(run_dir(spark, "flights_data_test_report"))
     return written.fact.select(
         "flight_id", "flight_number", "departure_timestamp", "origin_airport_id", "destination_airport_id",
         "origin_city_id", "destination_city_id", "currency_id", "avg_ticket_price",
@@ -595,16 +595,29 @@ def silver_flights_upsert(spark: SparkSession, root: str) -> DataFrame:
     return current.select(*SILVER_COLUMNS)
 
 
+def incremental_fact(fact: DataFrame | None, silver: DataFrame) -> DataFrame:
+    """The fact after a run: silver flights departing after its latest one get their keys and are upserted by id.
+
+    Keys of stored rows stay valid: dimension ids are hashes of the values, and
+    later flights only open airport versions after the departures stored.
+    """
+    fresh = silver if fact is None else after_high_water(silver, fact)
+    rows = build_fact_flights(fresh, airport_history(silver), dim_city(silver), dim_country(silver), dim_flight_delay_type(silver), dim_currency(silver))
+    return rows if fact is None else upsert(fact, rows, "flight_id")
+
+
 def fact_flights_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The flight fact over silver after the incremental load, upserted by flight id into an empty target."""
+    """The flight fact loaded in two runs: the flights known so far, then those of the landed files."""
     folder = run_dir(spark, "fact_flights_upsert")
-    silver = incremental_silver(_silver(spark, root), _landed_bronze(spark, root))
-    silver.write.parquet(f"{folder}/silver")
-    t = FlightTables(spark.read.parquet(f"{folder}/silver"))
-    empty = spark.createDataFrame([], t.fact.schema)
-    fresh = after_high_water(t.fact, empty)
-    upsert(empty, fresh, "flight_id").write.parquet(f"{folder}/fact")
-    return spark.read.parquet(f"{folder}/fact").select(*FACT_COLUMNS)
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    known = store("silver-1", _silver(spark, root))
+    fact = store("fact-1", incremental_fact(None, known))
+    silver = store("silver-2", incremental_silver(known, _landed_bronze(spark, root)))
+    return store("fact-2", incremental_fact(fact, silver)).select(*FACT_COLUMNS)
 
 
 # Reference SQL (DuckDB) for price parsing, used by the tests.

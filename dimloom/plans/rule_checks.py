@@ -64,7 +64,8 @@ def reconciliation_sides(spark: SparkSession, root: str) -> tuple[DataFrame, Dat
     ).where(F.col("start_date") != F.col("end_date")).distinct()
     fact = build_fact(events.where(F.col("ingest_date") <= anchor), Lookups.read(spark, root))
     tgt = fact.where(trailing_month(F.col("ingest_date"), anchor)).select(*KEY_COLUMNS).distinct()
-    unsettled = unsettled_keys(ex, anchor)
+    # Deletes and unnamed events have no rows in the source set, so they don't make an entity unsettled either.
+    unsettled = src.where((F.col("end_date") > anchor) & (F.col("end_date") < open_end())).select("event_pk").distinct()
     return src.join(unsettled, "event_pk", "left_anti"), tgt.join(unsettled, "event_pk", "left_anti")
 
 
