@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.llm.connected_groups import components, stored
+from dimloom.llm.id_screen import screened
 from dimloom.llm.text_arrays import FOLDED_WEIGHTS, SpanHasher, TextSlice, mix, slices
 from dimloom.session import run_dir
 from dimloom.sources.tables import scan_table
@@ -35,7 +36,6 @@ LEVELS = 8
 SMALL_NODE = 32
 #: Pairs whose tokens agree less often than this are far below any similarity that counts as a link.
 SKETCH_MARGIN = 0.25
-MAX_BROADCAST_IDS = 1_000_000
 LAST_ID = (1 << 63) - 1  # stands for a null id
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, TREES * LEVELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -115,8 +115,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: in
     likely = pairs.distinct().join(side("a"), "a").where(F.col("n_a").isNotNull()).join(side("b"), "b")
     likely = likely.where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (agreeing >= (percent / 100 - SKETCH_MARGIN) * TREES * LEVELS))
     likely = stored(likely.select("a", "b", "id_a", "id_b", "n_a", "n_b"), f"{folder}/likely")
-    wanted = stored(likely.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct(), f"{folder}/wanted")
-    wanted = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_IDS else wanted
+    wanted, _ = screened(documents, "id", likely.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct())
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +125,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: in
                 lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found).view(np.int64)))
                 yield pa.record_batch([pa.array([_set_id(s) for s in found], type=pa.int64()), lists], names=["set_id", "shingles"])
 
-    whole = documents.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(full_sets, "set_id long, shingles array<long>")
+    whole = wanted.select("id", "text").mapInArrow(full_sets, "set_id long, shingles array<long>")
     whole = stored(whole, f"{folder}/sets")
     paired = likely.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("s_a")), "a")
     paired = paired.join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("s_b")), "b")
@@ -188,19 +187,16 @@ def without_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     folder = run_dir(documents.sparkSession, "distinct-documents")
     linked = link_copies(documents.select("doc_id", "text"), shingle_words, percent).where("doc_id IS NOT NULL")
     decided = linked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("kept").alias("kept"))
-    # Most documents stay as they are, so only the others are listed: kept texts then need no shuffle while that list is short.
+    # Most documents stay as they are, so only the others are listed, and kept texts need no shuffle.
     others = stored(decided.where("NOT kept OR n > 1"), f"{folder}/others")
-    repeated = others.where("kept")
+    doubtful, single = screened(documents, "doc_id", others.select("doc_id"))
+    spared = doubtful.join(others.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
 
-    def bounded(ids: DataFrame) -> DataFrame:
-        return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-
-    named = documents.where("doc_id IS NOT NULL")
-    single = named.join(bounded(others.select("doc_id")), "doc_id", "left_anti").select(*documents.columns)
-    again = named.join(bounded(repeated.select("doc_id")), "doc_id", "left_semi")
+    repeated = others.where("kept").select("doc_id")
+    again = screened(documents, "doc_id", repeated)[0].join(repeated, "doc_id", "left_semi")
     rest = [c for c in documents.columns if c not in ("doc_id", "text")]
     lowest = again.groupBy("doc_id").agg(F.min(F.struct("text", *rest)).alias("row")).select("doc_id", "row.*").select(*documents.columns)
-    return single.unionByName(lowest).unionByName(documents.where("doc_id IS NULL"))
+    return single.unionByName(spared).unionByName(lowest)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
