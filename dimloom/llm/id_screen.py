@@ -1,9 +1,9 @@
 """Find the rows of a few listed ids in a large table without shuffling the table.
 
-The ids are marked by hash in one bitmap of fixed size, which is broadcast. A
+The ids are marked by hash in a bitmap of bounded size, which is broadcast. A
 row whose bit is not set is surely not listed. A row whose bit is set may be,
 and needs an exact join only where that matters. With more ids, more rows pass
-by chance: 1 in 100 with 1.3 million ids, nearly all with a billion.
+by chance: 1 in 50 with 1.3 million ids, nearly all with half a billion.
 """
 
 from __future__ import annotations
@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of the bitmap: 16 MB at any size of the input.
-SLOTS = 1 << 27
-_PAGE = 1 << 15  # bits in one value of bitmap_construct_agg
+#: Bits of the bitmap, held in at most a million rows of 64 bits.
+SLOTS = 1 << 26
 
 
 def screened(rows: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -24,13 +23,11 @@ def screened(rows: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, D
 
     def place(key: Column) -> tuple[Column, Column]:
         slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
-        return F.floor(slot / _PAGE).alias("page"), (slot % _PAGE).alias("bit")
+        return F.floor(slot / 64).alias("word"), (slot % 64).cast("int").alias("bit")
 
-    # Dealing out the small rows first keeps each task from making a bitmap of every page.
-    listed = ids.select(*place(F.col(ids.columns[0]))).repartition("page")
-    pages = listed.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    listed = ids.dropna().select(*place(F.col(ids.columns[0])))
+    bitmap = listed.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
     placed = rows.select(F.struct("*").alias("row"), F.col(column).isNotNull().alias("has_key"), *place(F.col(column)))
-    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.col("has_key") & F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False))
-    marked = placed.join(F.broadcast(pages), "page", "left")
+    marked = placed.join(F.broadcast(bitmap), "word", "left")
+    is_set = F.col("has_key") & F.coalesce(F.getbit("bits", F.col("bit")) == 1, F.lit(False))
     return marked.where(is_set).select("row.*"), marked.where(~is_set).select("row.*")
