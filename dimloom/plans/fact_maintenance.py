@@ -315,30 +315,47 @@ def lookback_merge_run(spark: SparkSession, root: str, fact: DataFrame, now: Col
     return merge_by_grain(fact, source, run_time, F.current_user())
 
 
-def history_fact_lookback_merge(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF, hours: int = 2) -> DataFrame:
-    """Legacy incremental load: a tombstone build up to the cutoff, then lookback merge runs.
+def quiet_runs(spark: SparkSession, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """Run-table rows of the hourly runs from ``first`` to ``last``, none of which changed a row."""
+    none = F.lit(0).cast("bigint")
+    hourly = spark.range(1).select(F.explode(F.sequence(ts_lit(first), ts_lit(last), F.make_dt_interval(F.lit(0), F.lit(1)))).alias("run_start"))
+    return hourly.select(
+        F.concat(F.lit("lookback-"), F.date_format("run_start", "yyyyMMdd'T'HHmmss")).alias("run_id"), "run_start",
+        F.lit("SUCCEEDED").alias("state"), none.alias("rows_inserted"), none.alias("rows_updated"),
+        F.lit(None).cast("string").alias("error_message"), change_summary(none, none).alias("message"),
+    )
+
 
-    The event log is read whole and the lookback window has no upper bound, so
-    the run at the cutoff already recomputes every rule changed after it; a
-    later hourly run recomputes a subset of those rules to identical rows and
-    merges nothing. The job runs the first boundary and the boundary after the
-    last ingest, and appends each run's inserted/updated counts to a run table.
+def replay_lookback_merges(spark: SparkSession, root: str, cutoff: dt.datetime, hours: int = 2) -> tuple[DataFrame, DataFrame]:
+    """The fact built up to ``cutoff`` and brought up to date by hourly lookback merges, and one run-table row per hour.
+
+    The lookback window has no upper bound, so each run covers the rules of all
+    later ones. Once a run over the same log has changed nothing, no later one
+    can: the remaining hours are recorded without repeating the comparison.
     """
-    c = ts_lit(cutoff)
-    events = read_events(spark, root)
+    events, hour = read_events(spark, root), dt.timedelta(hours=1)
     base = run_dir(spark, "fact_lookback")
-    fact = build_fact(events.where(F.col("ingest_date") < c), Lookups.read(spark, root, LEGACY), LEGACY)
-    fact.write.parquet(f"{base}/v0")
+    build_fact(events.where(F.col("ingest_date") < ts_lit(cutoff)), Lookups.read(spark, root, LEGACY), LEGACY).write.parquet(f"{base}/v0")
     current = spark.read.parquet(f"{base}/v0")
-    last_ingest = events.agg(F.max("ingest_date")).first()[0]
-    boundaries = [cutoff.replace(minute=0, second=0, microsecond=0)]
-    if last_ingest is not None:
-        after = (last_ingest.replace(tzinfo=dt.timezone.utc) if last_ingest.tzinfo is None else last_ingest)
-        boundaries.append((after + dt.timedelta(hours=1)).replace(minute=0, second=0, microsecond=0))
-    for i, boundary in enumerate(boundaries, start=1):
+    boundary = cutoff.replace(minute=0, second=0, microsecond=0)
+    latest = events.agg(F.unix_seconds(F.date_trunc("hour", F.max("ingest_date")))).first()[0]
+    last = boundary if latest is None else max(boundary, dt.datetime.fromtimestamp(latest, dt.timezone.utc) + hour)
+    number, changed = 0, True
+    while changed and boundary <= last:
+        number += 1
         merged = lookback_merge_run(spark, root, current, ts_lit(boundary), ts_lit(boundary), hours)
-        merged.write.parquet(f"{base}/v{i}")
-        written = spark.read.parquet(f"{base}/v{i}")
+        merged.write.parquet(f"{base}/v{number}")
+        written = spark.read.parquet(f"{base}/v{number}")
         append_rows(run_metrics(written, f"lookback-{boundary:%Y%m%dT%H%M%S}", boundary), f"{base}/_runs")
+        changed = not written.where("merge_action != 'NONE'").isEmpty()
         current = written.drop("merge_action")
-    return current.select(*FACT_COLUMNS)
+        boundary += hour
+    if boundary <= last:
+        append_rows(quiet_runs(spark, boundary, last), f"{base}/_runs")
+    return current, spark.read.parquet(f"{base}/_runs")
+
+
+def history_fact_lookback_merge(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF, hours: int = 2) -> DataFrame:
+    """Legacy incremental load: a tombstone build up to the cutoff, then a lookback merge at every hour."""
+    fact, _ = replay_lookback_merges(spark, root, cutoff, hours)
+    return fact.select(*FACT_COLUMNS)
