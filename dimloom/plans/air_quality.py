@@ -21,6 +21,23 @@ DEFAULT_ALERT_LEVELS = {"pm25": 35.0, "pm10": 100.0, "no2": 100.0, "o3": 120.0,
 DEFAULT_RANGE = (dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc))
 DEFAULT_RUN_TIME = dt.datetime(2024, 7, 3, 6, 0, tzinfo=dt.timezone.utc)
 
+# Fields of the entities that the API returns.
+NAMED = "id bigint, name string"
+ENTITY_FIELDS = {
+    "countries": "id bigint, code string, name string",
+    "instruments": NAMED,
+    "licenses": NAMED,
+    "locations": "id bigint, name string, locality string, country struct<id: bigint, code: string>, "
+    "coordinates struct<latitude: double, longitude: double>, "
+    "sensors array<struct<id: bigint, name: string, parameter: struct<id: bigint, name: string, units: string>>>",
+    "manufacturers": NAMED,
+    "measurements": "sensor_id bigint, location_id bigint, parameter string, value double, datetime struct<utc: timestamp>",
+    "owners": NAMED,
+    "parameters": "id bigint, name string, units string, displayName string",
+    "providers": NAMED,
+    "sensors": "id bigint, location_id bigint",
+}
+
 
 def is_failed(body: Column) -> Column:
     """The body is the JSON value null (surrounding white space ignored)."""
@@ -55,13 +72,27 @@ def typed_entities(landing: DataFrame) -> DataFrame:
     )
 
 
+def ingest_landing(landing: DataFrame, folder: str) -> DataFrame:
+    """Write the elements of all landed responses under ``folder`` and return them.
+
+    ``elements`` holds every entity, with the element as text; each known entity
+    also has a table of its own with typed fields (NULL where a value has
+    another type). ``failed_counts`` has the failed responses per entity.
+    """
+    spark = landing.sparkSession
+    rows = typed_entities(landing)
+    rows.write.partitionBy("entity").parquet(f"{folder}/elements")
+    landing.groupBy("entity").agg(F.count_if(is_failed(F.col("body"))).alias("failed")).write.parquet(f"{folder}/failed_counts")
+    elements = spark.read.schema(rows.schema).parquet(f"{folder}/elements")
+    for entity, fields in ENTITY_FIELDS.items():
+        typed = elements.where(F.col("entity") == entity).select("path", "position", F.from_json("element", fields).alias("fields"))
+        typed.select("path", "position", "fields.*").write.parquet(f"{folder}/{entity}")
+    return elements.select("entity", "path", "position", "id", "name", "element")
+
+
 def air_quality_landing_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of every landed response; one table per entity and the failure counts are written."""
-    landing = scan_table(spark, root, "air_landing")
-    folder = run_dir(spark, "air_ingest")
-    typed_entities(landing).write.partitionBy("entity").parquet(f"{folder}/entities")
-    landing.groupBy("entity").agg(F.count_if(is_failed(F.col("body"))).alias("failed")).write.parquet(f"{folder}/failed_counts")
-    return spark.read.parquet(f"{folder}/entities").select("entity", "path", "position", "id", "name", "element")
+    return ingest_landing(scan_table(spark, root, "air_landing"), run_dir(spark, "air_ingest"))
 
 
 def air_failed_responses(spark: SparkSession, root: str) -> DataFrame:

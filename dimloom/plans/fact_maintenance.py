@@ -199,7 +199,9 @@ def dimension_change_propagation(spark: SparkSession, root: str, cutoff: dt.date
     events = read_events(spark, root).where(F.col("ingest_date") < c)
     fact = build_fact(events, Lookups.read(spark, root, as_of=c))
     changed = changed_members(scan_table(spark, root, "dim_article"), scan_table(spark, root, "dim_raw"), scan_table(spark, root, "watermarks"))
-    result = propagate_dimensions(fact, Lookups.read(spark, root), changed, ts_lit(run_time), F.current_user(), guard).cache()
+    path = run_dir(spark, "propagated_fact")
+    propagate_dimensions(fact, Lookups.read(spark, root), changed, ts_lit(run_time), F.current_user(), guard).write.parquet(path)
+    result = spark.read.parquet(path)
     log.info("dimension propagation changed %d rows", result.where("_updated").count())
     return result.select(*FACT_COLUMNS)
 

@@ -5,6 +5,7 @@ import json
 
 from dimloom.plans import air_quality as aq
 from dimloom.plans import rule_checks as rc
+from dimloom.session import run_dir
 from dimloom.sources import landing
 
 KEY_SCHEMA = "event_pk string, id_process_rule bigint, start_date timestamp, end_date timestamp"
@@ -95,3 +96,23 @@ def test_rerun_after_failed_ledger_write_adds_no_duplicates(spark):
     # with the ledger in place, a third run loads nothing new
     file_ingest.ingest_json_files(spark, files, spark.read.parquet(f"{base}/ledger"), f"{base}/raw", f"{base}/ledger", f"{base}/q", start)
     assert spark.read.parquet(f"{base}/raw").count() == 2
+
+
+def test_landed_entities_get_typed_tables(spark):
+    place = {"id": 9, "name": "North", "country": {"id": 1, "code": "ES"}, "coordinates": {"latitude": 1.5, "longitude": "?"}, "sensors": [{"id": 3}]}
+    bodies = [("locations", json.dumps({"results": [place]})), ("measurements", json.dumps({"results": [_measure(3, 1, 2.5), {}]})), ("owners", "\n\tnull "), ("other", '{"results": [{"id": 5}]}')]
+    folder = run_dir(spark, "air-test")
+    rows = aq.ingest_landing(_landing(spark, bodies), folder)
+    assert sorted((r.entity, r.position, r.id) for r in rows.collect() if r.id) == [("locations", 0, 9), ("measurements", 0, 3), ("other", 0, 5)]
+    assert rows.count() == 4
+
+    location = spark.read.parquet(f"{folder}/locations").first()
+    assert (location.name, location.locality, location.country.code, location.coordinates.latitude, location.sensors[0].id) == ("North", None, "ES", 1.5, 3)
+    measured = spark.read.parquet(f"{folder}/measurements").orderBy("position").selectExpr("sensor_id", "value", "string(datetime.utc)").collect()
+    assert [tuple(r) for r in measured] == [(3, 2.5, "2024-03-01 01:00:00"), (None, None, None)]
+    assert spark.read.parquet(f"{folder}/owners").isEmpty()
+    assert {r.entity: r.failed for r in spark.read.parquet(f"{folder}/failed_counts").collect()} == {"locations": 0, "measurements": 0, "owners": 1, "other": 0}
+
+
+def test_a_landing_of_failures_only_gives_no_rows(spark):
+    assert aq.ingest_landing(_landing(spark, [("owners", "null")]), run_dir(spark, "air-test")).isEmpty()
