@@ -50,9 +50,9 @@ def _windows(piece: TextSlice, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarr
     return starts, starts + place[starts]
 
 
-def _tags(piece: TextSlice) -> np.ndarray:
-    """A short checksum of every text, which tells rows with the same id but other texts apart."""
-    whole = SpanHasher(mix(piece.data.astype(np.uint64) + np.uint64(1))).spans(piece.offsets[:-1], piece.offsets[1:])
+def _tags(piece: TextSlice, hasher: SpanHasher) -> np.ndarray:
+    """A short checksum of the words of every text, which tells rows with the same id but other words apart."""
+    whole = hasher.spans(piece.word_offsets[:-1], piece.word_offsets[1:])
     return (whole >> np.uint64(64 - _TAG_BITS)).astype(np.int64)
 
 
@@ -67,7 +67,8 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for piece in slices(batch.column(1)):
-            hasher, tags, own = SpanHasher(piece.hashes()), _tags(piece), ids[piece.first : piece.first + len(piece)]
+            hasher, own = SpanHasher(piece.hashes()), ids[piece.first : piece.first + len(piece)]
+            tags = _tags(piece, hasher)
             anchors = np.unique(_windows(piece, hasher)[1])
             whole = mix(hasher.spans(piece.word_offsets[:-1], piece.word_offsets[1:]) + np.uint64(1))
             yield pa.record_batch(
@@ -109,7 +110,7 @@ def _hash_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for piece in slices(batch.column(1)):
             words = piece.hashes()
             hasher = SpanHasher(words)
-            _, starts = _suspects(piece, hasher, _tags(piece), unique[piece.first : piece.first + len(piece)])
+            _, starts = _suspects(piece, hasher, _tags(piece, hasher), unique[piece.first : piece.first + len(piece)])
             high, low = _window_hashes(hasher, words, starts)
             yield pa.record_batch([pa.array(high), pa.array(low), pa.array(ids[piece.first + piece.owners[starts]])], names=["high", "low", "id"])
 
@@ -121,7 +122,7 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = piece.hashes()
             hasher = SpanHasher(words)
             own = slice(piece.first, piece.first + len(piece))
-            is_first, starts = _suspects(piece, hasher, _tags(piece), unique[own])
+            is_first, starts = _suspects(piece, hasher, _tags(piece, hasher), unique[own])
             high, _ = _window_hashes(hasher, words, starts)
             repeated = np.ones(len(starts), dtype=bool)
             cuts = np.searchsorted(starts, piece.word_offsets)
