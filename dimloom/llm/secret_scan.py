@@ -118,10 +118,20 @@ def assigned_literals(text: bytes) -> list[Span]:
     return sorted(found)
 
 
+def _inside(span: Span, others: list[Span]) -> bool:
+    """Whether ``others``, sorted by start, cover all of ``span`` together."""
+    reached = span[0]
+    for start, _, end in others:
+        if start > reached:
+            break
+        reached = max(reached, end)
+    return reached >= span[2]
+
+
 def find_secrets(text: bytes) -> tuple[list[Span], list[Span]]:
-    """Spans of the fixed patterns, and those together with the assigned literals that they don't touch, by byte."""
+    """Spans of the fixed patterns, and those together with the assigned literals that reach beyond them, by byte."""
     base = base_spans(text)
-    more = [s for s in assigned_literals(text) if all(s[2] <= a or b <= s[0] for a, _, b in base)]
+    more = [s for s in assigned_literals(text) if not _inside(s, base)]
     return base, sorted(base + more)
 
 
