@@ -35,7 +35,7 @@ HEX_CHARS = 24
 _HEX_MAP = bytes(ord("x") if chr(b) in "0123456789abcdef" else ord(" ") for b in range(256))
 
 PAIR = re.compile(
-    rb"""(?<![\w.$-])["']?([A-Za-z_][\w.-]{0,63})["']?[ \t]*(?::=|=>|=|:)(?![=:/])[ \t]*(?:"([^"\n]{1,512})"|'([^'\n]{1,512})'|([^\s"',;(){}\[\]]{1,512}))""",
+    rb"""(?<![\w.$-])["']?([A-Za-z_][\w.-]{0,63})["']?[ \t]*(?::=|=>|=|:)(?![=:/])[ \t]*(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"',;(){}\[\]]+))""",
 )
 # Parts of names that mark what they hold as secret, and how strongly.
 SENSITIVE = {
@@ -98,23 +98,35 @@ def literal_weight(value: bytes) -> float:
     return -sum(p * math.log2(p) for p in shares) / 2 + (kinds - 1) * 0.75
 
 
+def _pairs(text: bytes, start: int, end: int) -> Iterator[re.Match]:
+    """Names with their values; a quoted value with spaces is a text that may hold further pairs."""
+    for m in PAIR.finditer(text, start, end):
+        yield m
+        quoted = 2 if m[2] is not None else 3
+        if b" " in (m[quoted] or b""):
+            yield from _pairs(text, *m.span(quoted))
+
+
 def assigned_literals(text: bytes) -> list[Span]:
     """Literals whose own or inherited name is sensitive enough for how random they look, by byte."""
     if b"=" not in text and b":" not in text:
         return []
     literals: dict[str, tuple[int, int]] = {}
+    randomness: dict[tuple[int, int], float] = {}
     found = set()
-    for m in PAIR.finditer(text):
+    for m in _pairs(text, 0, len(text)):
         name, group = m[1].decode(), next(g for g in (2, 3, 4) if m[g] is not None)
-        value, span = m[group], m.span(group)
+        span = m.span(group)
         if group == 4:
-            reference = value.decode(errors="replace").removeprefix("$")
+            reference = m[group].decode(errors="replace").removeprefix("$")
             span = literals.get(reference, span)
-            value = text[slice(*span)]
         literals[name] = span
         weight = name_weight(name)
-        if weight >= 2 and weight + literal_weight(value) >= SCORE and literal_weight(value) >= 2:
-            found.add((span[0], 3, span[1]))
+        if weight >= 2:
+            if span not in randomness:
+                randomness[span] = literal_weight(text[slice(*span)])
+            if randomness[span] >= max(2, SCORE - weight):
+                found.add((span[0], 3, span[1]))
     return sorted(found)
 
 
