@@ -8,10 +8,15 @@ similarity at each level, so most pairs meet in a small node of some tree.
 
 All members of a node are first compared with one of them. What that links is
 grouped, and only then are members of small nodes compared with each other,
-where they are still in different groups. In large nodes, what is still outside
-the main group meets another member at every level of every tree. A group of a
-thousand near copies thus costs a thousand comparisons per tree and not their
-square. Links are confirmed on the full sets.
+where they are still in different groups.
+
+Large nodes that hold several groups get an exact join: sets that are similar
+enough share one of their rarest shingles. Each set is first compared with the
+most typical one for each of these shingles, which is the original where copies
+resemble only that. A group of a thousand near copies thus costs thousands of
+comparisons and not their square. Then all sets that are still in different
+groups and share such a shingle are compared. Links are confirmed on the full
+sets.
 """
 
 from __future__ import annotations
@@ -37,6 +42,8 @@ SMALL_NODE = 32
 #: Pairs whose tokens agree less often than this are far below any similarity that counts as a link.
 SKETCH_MARGIN = 0.25
 LAST_ID = (1 << 63) - 1  # stands for a null id
+#: Shingles are ranked by how common they are in as many classes as these bits tell apart.
+RANK_BITS = 20
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, TREES * LEVELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -133,6 +140,42 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: in
     return paired.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
+def _rarest_shingles(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """For each set, as many of its rarest shingles as it takes to share one with every similar set.
+
+    Returns shingle, set_id, n (size of the set) and common (how common its
+    shingles are on average). Any order of shingles that is the same for all
+    sets gives every pair; with rare ones first, few others share them.
+    """
+    shift = np.uint64(64 - RANK_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << RANK_BITS, dtype=np.int64)
+        for batch in batches:
+            for piece in slices(batch.column(0)):
+                totals += np.bincount((np.concatenate(list(shingle_sets(piece, size))) >> shift).astype(np.int64), minlength=len(totals))
+        seen = np.flatnonzero(totals)
+        yield pa.record_batch([pa.array(seen), pa.array(totals[seen])], names=["rank", "n"])
+
+    counted = documents.select("text").mapInArrow(count, "rank long, n long").groupBy("rank").agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros(1 << RANK_BITS, dtype=np.int64)
+    totals[counted["rank"].to_numpy(dtype=np.int64)] = counted["n"].to_numpy(dtype=np.int64)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch.column(0)):
+                found = [s for s in shingle_sets(piece, size) if len(s)]
+                if not found:
+                    continue
+                counts = [totals[(s >> shift).astype(np.int64)] for s in found]
+                rarest = [s[np.argsort(n, kind="stable")][: len(s) + percent * len(s) // -100 + 1] for s, n in zip(found, counts, strict=True)]
+                each = [len(r) for r in rarest]
+                columns = [np.concatenate(rarest).view(np.int64), np.repeat([_set_id(s) for s in found], each), np.repeat([len(s) for s in found], each), np.repeat([n.mean() for n in counts], each)]
+                yield pa.record_batch([pa.array(c) for c in columns], names=["shingle", "set_id", "n", "common"])
+
+    return documents.select("text").mapInArrow(choose, "shingle long, set_id long, n long, common double").distinct()
+
+
 def link_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Group ``documents`` (doc_id, text) by links between texts that share ``percent`` of their shingles or more.
 
@@ -152,21 +195,33 @@ def link_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     small, large, hubs = _shared_nodes(sets, folder)
     links = stored(_confirmed(hubs, sets, texts, shingle_words, percent, f"{folder}/hubs"), f"{folder}/hub-links")
     groups = components(links, f"{folder}/hub-groups")
-    roots = groups.select(F.col("node").alias("set_id"), "root")
-
-    def grouped(members: DataFrame) -> DataFrame:
-        return members.join(roots, "set_id", "left").select("node", F.col("set_id").alias("a"), F.coalesce("root", "set_id").alias("root"))
-
-    def apart(members: DataFrame, others: DataFrame) -> DataFrame:
-        return members.join(others, "node").where("root != other_root").select("a", "b")
 
-    members = grouped(small)
-    rest = apart(members, members.select("node", F.col("a").alias("b"), F.col("root").alias("other_root"))).where("a < b")
-    crowd = grouped(large)
-    drawn = crowd.groupBy("node").agg(F.min_by(F.struct("a", "root"), F.xxhash64("node", "a")).alias("drawn"))
-    rest = rest.unionByName(apart(crowd, drawn.select("node", F.col("drawn.a").alias("b"), F.col("drawn.root").alias("other_root"))))
-    more = _confirmed(rest, sets, texts, shingle_words, percent, f"{folder}/members")
-    groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more), f"{folder}/groups")
+    def grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+        roots = groups.select(F.col("node").alias("set_id"), "root")
+        return members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")).withColumnRenamed("set_id", "a")
+
+    def merged(groups: DataFrame, links: DataFrame, name: str) -> DataFrame:
+        return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links), f"{folder}/{name}")
+
+    members = grouped(small, groups)
+    others = members.select("node", F.col("a").alias("b"), F.col("root").alias("other_root"))
+    pairs = members.join(others, "node").where("root != other_root AND a < b").select("a", "b")
+
+    crowd = grouped(large, groups)
+    divided = crowd.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    apart = stored(crowd.join(divided, "node", "left_semi").select(F.col("a").alias("set_id")).distinct().join(sets, "set_id").select("id"), f"{folder}/apart")
+    crowded = not apart.isEmpty()
+    if crowded:
+        rarest = stored(_rarest_shingles(screened(texts, "id", apart)[0], shingle_words, percent), f"{folder}/rarest")
+        typical = rarest.groupBy("shingle").agg(F.max_by("set_id", F.struct("common", "set_id")).alias("b"), F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
+        pairs = pairs.unionByName(rarest.join(typical, "shingle").where("set_id != b").select(F.col("set_id").alias("a"), "b"))
+    groups = merged(groups, _confirmed(pairs, sets, texts, shingle_words, percent, f"{folder}/members"), "member-groups")
+    if crowded:
+        members = grouped(rarest.select("shingle", "set_id", "n"), groups)
+        others = members.select("shingle", F.col("a").alias("b"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
+        similar_size = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+        rest = members.join(others, "shingle").where("root != other_root AND a < b").where(similar_size).select("a", "b")
+        groups = merged(groups, _confirmed(rest, sets, texts, shingle_words, percent, f"{folder}/rest"), "groups")
 
     rooted = sets.select("set_id", "id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     lowest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
