@@ -8,7 +8,7 @@ executor costs one round at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,13 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_with(df: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """``stored``, and aggregates of the rows taken while they are written."""
+    seen = Observation()
+    rows = stored(df.observe(seen, *[m.alias(name) for name, m in measures.items()]), path)
+    return rows, seen.get
+
+
 def _towards_smallest(links: DataFrame) -> DataFrame:
     """One round over ``links`` (high, low; high > low)."""
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
@@ -31,16 +38,13 @@ def _towards_smallest(links: DataFrame) -> DataFrame:
 def components(links: DataFrame, folder: str) -> DataFrame:
     """For each node of ``links`` (a, b) but the smallest of a component: ``node`` and that smallest ``root``."""
 
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first())
-
+    state = {"n": F.count(F.lit(1)), "digest": F.bit_xor(F.xxhash64("high", "low"))}
     links = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
-    links, turn = stored(links, f"{folder}/0"), 0
-    before = state(links)
-    while before[0]:
+    links, before = stored_with(links, f"{folder}/0", **state)
+    turn = 0
+    while before["n"]:
         turn += 1
-        links = stored(_towards_smallest(links), f"{folder}/{turn}")
-        after = state(links)
+        links, after = stored_with(_towards_smallest(links), f"{folder}/{turn}", **state)
         if after == before:
             break
         before = after

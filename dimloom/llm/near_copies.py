@@ -10,8 +10,9 @@ All members of a node are first compared with one of them. What that links is
 grouped, and only then are members of small nodes compared with each other,
 where they are still in different groups.
 
-Large nodes that hold several groups get an exact join: sets that are similar
-enough share one of their rarest shingles. Each set is first compared with the
+Nodes that are still large after several levels hold sets that are much alike.
+If such a node has several groups, its sets get an exact join: sets that are
+similar enough share one of their rarest shingles. Each set is first compared with the
 most typical one for each of these shingles, which is the original where copies
 resemble only that. A group of a thousand near copies thus costs thousands of
 comparisons and not their square. Then all sets that are still in different
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.llm.connected_groups import components, stored
+from dimloom.llm.connected_groups import components, stored, stored_with
 from dimloom.llm.id_screen import screened
 from dimloom.llm.text_arrays import FOLDED_WEIGHTS, SpanHasher, TextSlice, mix, slices
 from dimloom.session import run_dir
@@ -39,11 +40,14 @@ MIN_PERCENT = 85
 TREES = 10
 LEVELS = 8
 SMALL_NODE = 32
+#: From this level on, members of large nodes get the exact join. Sets that have little in common don't stay together so long,
+#: and of two similar ones that are in small nodes by then, one in 3,000 pairs meets in none of the trees.
+ALIKE_LEVEL = 4
 #: Pairs whose tokens agree less often than this are far below any similarity that counts as a link.
 SKETCH_MARGIN = 0.25
 LAST_ID = (1 << 63) - 1  # stands for a null id
 #: Shingles are ranked by how common they are in as many classes as these bits tell apart.
-RANK_BITS = 20
+RANK_BITS = 16
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, TREES * LEVELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -87,29 +91,19 @@ def _sketches(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(sketch, "id long, n_shingles long, set_id long, tokens array<int>")
 
 
-def _shared_nodes(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Branch all sets level by level: members of small and of large nodes (node, set_id), and links of members to their node's hub."""
+def _shared_nodes(sets: DataFrame, folder: str) -> DataFrame:
+    """Branch all sets level by level: node, set_id, level, how many ``members`` the node has, and its ``hub``, one of them."""
     tree = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("tokens", t * LEVELS + 1, LEVELS)))
     frontier = sets.select("set_id", tree.alias("tree", "path"))
-    small, large, hubs = [], [], []
     for level in range(1, LEVELS + 1):
         keyed = frontier.withColumn("node", F.xxhash64("tree", F.slice("path", 1, level)))
         shared = keyed.groupBy("node").agg(F.count(F.lit(1)).alias("members"), F.min("set_id").alias("hub")).where("members > 1")
-        found = stored(keyed.join(shared, "node"), f"{folder}/level-{level}")
-        hubs.append(found.where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
-        small.append(found.where(F.col("members") <= SMALL_NODE).select("node", "set_id"))
-        frontier = found.where(F.col("members") > SMALL_NODE).select("set_id", "tree", "path")
-        large.append(found.where(F.col("members") > SMALL_NODE).select("node", "set_id"))
-        if frontier.isEmpty():
+        is_large = F.col("members") > SMALL_NODE
+        found, seen = stored_with(keyed.join(shared, "node"), f"{folder}/level={level}", large=F.count_if(is_large))
+        if not seen["large"]:
             break
-
-    def union(parts: list[DataFrame]) -> DataFrame:
-        whole = parts[0]
-        for part in parts[1:]:
-            whole = whole.unionByName(part)
-        return whole
-
-    return union(small), union(large), union(hubs)
+        frontier = found.where(is_large).select("set_id", "tree", "path")
+    return sets.sparkSession.read.schema(found.select("node", "set_id", "members", "hub", F.lit(level).alias("level")).schema).parquet(folder)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
@@ -192,7 +186,8 @@ def link_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     smallest = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("tokens").alias("tokens"))
     sets = stored(smallest, f"{folder}/distinct")
 
-    small, large, hubs = _shared_nodes(sets, folder)
+    nodes = _shared_nodes(sets, f"{folder}/nodes")
+    hubs = nodes.where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     links = stored(_confirmed(hubs, sets, texts, shingle_words, percent, f"{folder}/hubs"), f"{folder}/hub-links")
     groups = components(links, f"{folder}/hub-groups")
 
@@ -203,20 +198,20 @@ def link_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     def merged(groups: DataFrame, links: DataFrame, name: str) -> DataFrame:
         return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links), f"{folder}/{name}")
 
-    members = grouped(small, groups)
+    members = grouped(nodes.where(F.col("members") <= SMALL_NODE).select("node", "set_id"), groups)
     others = members.select("node", F.col("a").alias("b"), F.col("root").alias("other_root"))
     pairs = members.join(others, "node").where("root != other_root AND a < b").select("a", "b")
 
-    crowd = grouped(large, groups)
+    crowd = grouped(nodes.where((F.col("members") > SMALL_NODE) & (F.col("level") >= ALIKE_LEVEL)).select("node", "set_id"), groups)
     divided = crowd.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    apart = stored(crowd.join(divided, "node", "left_semi").select(F.col("a").alias("set_id")).distinct().join(sets, "set_id").select("id"), f"{folder}/apart")
-    crowded = not apart.isEmpty()
-    if crowded:
+    apart = crowd.join(divided, "node", "left_semi").select(F.col("a").alias("set_id")).distinct().join(sets, "set_id").select("id")
+    apart, seen = stored_with(apart, f"{folder}/apart", n=F.count(F.lit(1)))
+    if seen["n"]:
         rarest = stored(_rarest_shingles(screened(texts, "id", apart)[0], shingle_words, percent), f"{folder}/rarest")
         typical = rarest.groupBy("shingle").agg(F.max_by("set_id", F.struct("common", "set_id")).alias("b"), F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
         pairs = pairs.unionByName(rarest.join(typical, "shingle").where("set_id != b").select(F.col("set_id").alias("a"), "b"))
     groups = merged(groups, _confirmed(pairs, sets, texts, shingle_words, percent, f"{folder}/members"), "member-groups")
-    if crowded:
+    if seen["n"]:
         members = grouped(rarest.select("shingle", "set_id", "n"), groups)
         others = members.select("shingle", F.col("a").alias("b"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
         similar_size = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
