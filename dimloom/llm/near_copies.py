@@ -67,7 +67,7 @@ def _set_id(shingles: np.ndarray) -> np.int64:
 
 
 def _sketches(documents: DataFrame, size: int) -> DataFrame:
-    """Per row: id, number of shingles, a hash of the whole set, and the lowest shingle for each tree and level."""
+    """Per row: id, text_key, number of shingles, a hash of the whole set, and the lowest shingle for each tree and level."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,11 +84,11 @@ def _sketches(documents: DataFrame, size: int) -> DataFrame:
                     tokens.append((lowest >> np.uint64(16)).astype(np.uint32).view(np.int32))
                 offsets = pa.array(np.arange(len(piece) + 1) * len(_FACTORS), type=pa.int32())
                 yield pa.record_batch(
-                    [batch.column(0).slice(piece.first, len(piece)), pa.array(sizes, type=pa.int64()), pa.array(ids, type=pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(tokens)))],
-                    names=["id", "n_shingles", "set_id", "tokens"],
+                    [*(batch.column(c).slice(piece.first, len(piece)) for c in (0, 2)), pa.array(sizes, type=pa.int64()), pa.array(ids, type=pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(tokens)))],
+                    names=["id", "text_key", "n_shingles", "set_id", "tokens"],
                 )
 
-    return documents.mapInArrow(sketch, "id long, n_shingles long, set_id long, tokens array<int>")
+    return documents.select("id", "text", "text_key").mapInArrow(sketch, "id long, text_key long, n_shingles long, set_id long, tokens array<int>")
 
 
 def _shared_nodes(sets: DataFrame, folder: str) -> DataFrame:
@@ -170,21 +170,13 @@ def _rarest_shingles(documents: DataFrame, size: int, percent: int) -> DataFrame
     return documents.select("text").mapInArrow(choose, "shingle long, set_id long, n long, common double").distinct()
 
 
-def link_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """Group ``documents`` (doc_id, text) by links between texts that share ``percent`` of their shingles or more.
-
-    Returns doc_id, n_shingles, component_id (the smallest doc_id that links
-    lead to) and kept (whether that is the document's own). A text without words
-    has no shingles and is linked with nothing. Rows with equal texts are always
-    linked; repeated rows are all kept together or not at all. A null doc_id
-    stays null and is never the smallest unless a whole group is without ids.
-    Other columns are ignored, and an empty table gives an empty result.
-    """
+def _linked(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """For each row id, a ``text_key`` that tells its text from others, n_shingles, and the first id and text_key of its group (``own``)."""
     folder = run_dir(documents.sparkSession, "near-copies")
-    texts = documents.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "text")
+    texts = documents.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "text", F.xxhash64("text").alias("text_key"))
     sketches = stored(_sketches(texts, shingle_words), f"{folder}/sketches")
-    smallest = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("tokens").alias("tokens"))
-    sets = stored(smallest, f"{folder}/distinct")
+    smallest = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("id", "text_key")).alias("first"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("tokens").alias("tokens"))
+    sets = stored(smallest.withColumn("id", F.col("first.id")), f"{folder}/distinct")
 
     nodes = _shared_nodes(sets, f"{folder}/nodes")
     hubs = nodes.where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
@@ -218,12 +210,24 @@ def link_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
         rest = members.join(others, "shingle").where("root != other_root AND a < b").where(similar_size).select("a", "b")
         groups = merged(groups, _confirmed(rest, sets, texts, shingle_words, percent, f"{folder}/rest"), "groups")
 
-    rooted = sets.select("set_id", "id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    lowest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
-    classes = rooted.join(lowest, "root").select("set_id", "component_id")
-    placed = sketches.select("id", "n_shingles", "set_id").join(classes, "set_id", "left")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
-    return placed.select(
+    rooted = sets.select("set_id", "first").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    lowest = rooted.groupBy("root").agg(F.min("first").alias("lowest"))
+    placed = sketches.select("id", "text_key", "n_shingles", "set_id").join(rooted.join(lowest, "root").select("set_id", "lowest"), "set_id", "left")
+    return placed.select("id", "text_key", "n_shingles", F.coalesce("lowest", F.struct("id", "text_key")).alias("own"))
+
+
+def link_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+    """Group ``documents`` (doc_id, text) by links between texts that share ``percent`` of their shingles or more.
+
+    Returns doc_id, n_shingles, component_id (the smallest doc_id that links
+    lead to) and kept (whether that is the document's own). A text without words
+    has no shingles and is linked with nothing. Rows with equal texts are always
+    linked; repeated rows are all kept together or not at all. A null doc_id
+    stays null and is never the smallest unless a whole group is without ids.
+    Other columns are ignored, and an empty table gives an empty result.
+    """
+    own = F.col("own.id")
+    return _linked(documents, shingle_words, percent).select(
         F.nullif("id", F.lit(LAST_ID)).alias("doc_id"), "n_shingles", F.nullif(own, F.lit(LAST_ID)).alias("component_id"), (F.col("id") == own).alias("kept"),
     )
 
@@ -231,21 +235,25 @@ def link_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
 def without_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """``documents`` with one document of each group of near copies, the one with the smallest doc_id; all columns are kept.
 
-    Of several rows with one doc_id, the lowest by text stays. Rows without a
-    doc_id can't be told apart by it and all stay.
+    Texts that are no near copies all stay, also under one doc_id. Of rows that
+    repeat a doc_id and its text, the lowest by the other columns stays. Rows
+    without a doc_id can't be told apart by it and all stay.
     """
     folder = run_dir(documents.sparkSession, "distinct-documents")
-    linked = link_copies(documents.select("doc_id", "text"), shingle_words, percent).where("doc_id IS NOT NULL")
-    decided = linked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("kept").alias("kept"))
+    linked = _linked(documents.select("doc_id", "text"), shingle_words, percent).where(F.col("id") != LAST_ID)
+    row = F.struct("id", "text_key")
+    decided = linked.groupBy("id", "text_key").agg(F.count(F.lit(1)).alias("n"), F.max(row == F.col("own")).alias("kept"))
     # Most documents stay as they are, so only the others are listed, and kept texts need no shuffle.
-    others = stored(decided.where("NOT kept OR n > 1"), f"{folder}/others")
-    doubtful, single = screened(documents, "doc_id", others.select("doc_id"))
-    spared = doubtful.join(others.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
-
-    repeated = others.where("kept").select("doc_id")
-    again = screened(documents, "doc_id", repeated)[0].join(repeated, "doc_id", "left_semi")
+    others = decided.where("NOT kept OR n > 1").select(F.col("id").alias("_copy_id"), F.col("text_key").alias("_copy_key"), "kept")
+    others = stored(others, f"{folder}/others")
+    same = [F.col("doc_id") == F.col("_copy_id"), F.xxhash64("text") == F.col("_copy_key")]
+    doubtful, single = screened(documents, "doc_id", others.select("_copy_id"))
+    spared = doubtful.join(others.drop("kept"), same, "left_anti").select(*documents.columns)
+
+    repeated = others.where("kept").drop("kept")
+    again = screened(documents, "doc_id", repeated.select("_copy_id"))[0].join(repeated, same, "left_semi")
     rest = [c for c in documents.columns if c not in ("doc_id", "text")]
-    lowest = again.groupBy("doc_id").agg(F.min(F.struct("text", *rest)).alias("row")).select("doc_id", "row.*").select(*documents.columns)
+    lowest = again.groupBy("doc_id", "text").agg(F.min(F.struct(F.lit(0).alias("_"), *rest)).alias("row")).select("doc_id", "text", "row.*").select(*documents.columns)
     return single.unionByName(spared).unionByName(lowest)
 
 
