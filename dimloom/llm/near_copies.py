@@ -11,13 +11,13 @@ grouped, and only then are members of small nodes compared with each other,
 where they are still in different groups.
 
 Nodes that are still large after several levels hold sets that are much alike.
-If such a node has several groups, its sets get an exact join: sets that are
-similar enough share one of their rarest shingles. Each set is first compared with the
-most typical one for each of these shingles, which is the original where copies
+If such a node has several groups, each of its sets is compared with the most
+typical one for each of its rarest shingles, which is the original where copies
 resemble only that. A group of a thousand near copies thus costs thousands of
-comparisons and not their square. Then all sets that are still in different
-groups and share such a shingle are compared. Links are confirmed on the full
-sets.
+comparisons and not their square. What is still apart then branches on until
+every node is small. Links are confirmed on the full sets. A pair at the
+threshold may be missed in a large group whose members are all about as far from
+each other; its two sets then rely on links to others of the group.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.llm.connected_groups import components, stored, stored_with
@@ -40,9 +40,11 @@ MIN_PERCENT = 85
 TREES = 10
 LEVELS = 8
 SMALL_NODE = 32
-#: From this level on, members of large nodes get the exact join. Sets that have little in common don't stay together so long,
-#: and of two similar ones that are in small nodes by then, one in 3,000 pairs meets in none of the trees.
+#: Sets that have little in common don't stay in one large node up to this level.
+#: Of two similar ones that are in small nodes by then, one pair in 3,000 meets in none of the trees.
 ALIKE_LEVEL = 4
+#: Where branches of such nodes are looked at further down.
+DEPTHS = (6, 8, 11, 14, 18, 23, 29, 36, 45, 60, 80)
 #: Pairs whose tokens agree less often than this are far below any similarity that counts as a link.
 SKETCH_MARGIN = 0.25
 LAST_ID = (1 << 63) - 1  # stands for a null id
@@ -95,7 +97,7 @@ def _shared_nodes(sets: DataFrame, folder: str) -> DataFrame:
     """Branch all sets level by level: node, set_id, level, how many ``members`` the node has, and its ``hub``, one of them."""
     tree = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("tokens", t * LEVELS + 1, LEVELS)))
     frontier = sets.select("set_id", tree.alias("tree", "path"))
-    for level in range(1, LEVELS + 1):
+    for level in range(1, ALIKE_LEVEL + 1):
         keyed = frontier.withColumn("node", F.xxhash64("tree", F.slice("path", 1, level)))
         shared = keyed.groupBy("node").agg(F.count(F.lit(1)).alias("members"), F.min("set_id").alias("hub")).where("members > 1")
         is_large = F.col("members") > SMALL_NODE
@@ -106,6 +108,23 @@ def _shared_nodes(sets: DataFrame, folder: str) -> DataFrame:
     return sets.sparkSession.read.schema(found.select("node", "set_id", "members", "hub", F.lit(level).alias("level")).schema).parquet(folder)
 
 
+def _deep_nodes(alike: DataFrame) -> DataFrame:
+    """Branch sets (set_id, tokens) that are much alike until each node is small: node, set_id.
+
+    Their trees go on with the tokens of the next trees. All depths are looked at
+    in one go, and of each branch the first node that is small counts.
+    """
+
+    def nodes(tree: Column) -> Column:
+        start = tree * LEVELS
+        path = F.concat(F.slice("tokens", start + 1, TREES * LEVELS), F.slice("tokens", 1, start))
+        return F.array(*[F.struct(tree.alias("tree"), F.lit(depth).alias("depth"), F.xxhash64(tree, F.slice(path, 1, depth)).alias("node")) for depth in DEPTHS])
+
+    keyed = alike.select("set_id", F.inline(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), nodes))))
+    small = keyed.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where((F.col("members") > 1) & (F.col("members") <= SMALL_NODE))
+    return keyed.join(small, "node").groupBy("set_id", "tree").agg(F.min_by("node", "depth").alias("node")).select("node", "set_id")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """The ``pairs`` (a, b) of set ids that are similar enough, judged on their full sets."""
 
@@ -137,9 +156,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: in
 def _rarest_shingles(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """For each set, as many of its rarest shingles as it takes to share one with every similar set.
 
-    Returns shingle, set_id, n (size of the set) and common (how common its
-    shingles are on average). Any order of shingles that is the same for all
-    sets gives every pair; with rare ones first, few others share them.
+    Returns shingle, set_id and common (how common the set's shingles are on average).
     """
     shift = np.uint64(64 - RANK_BITS)
 
@@ -164,10 +181,10 @@ def _rarest_shingles(documents: DataFrame, size: int, percent: int) -> DataFrame
                 counts = [totals[(s >> shift).astype(np.int64)] for s in found]
                 rarest = [s[np.argsort(n, kind="stable")][: len(s) + percent * len(s) // -100 + 1] for s, n in zip(found, counts, strict=True)]
                 each = [len(r) for r in rarest]
-                columns = [np.concatenate(rarest).view(np.int64), np.repeat([_set_id(s) for s in found], each), np.repeat([len(s) for s in found], each), np.repeat([n.mean() for n in counts], each)]
-                yield pa.record_batch([pa.array(c) for c in columns], names=["shingle", "set_id", "n", "common"])
+                columns = [np.concatenate(rarest).view(np.int64), np.repeat([_set_id(s) for s in found], each), np.repeat([n.mean() for n in counts], each)]
+                yield pa.record_batch([pa.array(c) for c in columns], names=["shingle", "set_id", "common"])
 
-    return documents.select("text").mapInArrow(choose, "shingle long, set_id long, n long, common double").distinct()
+    return documents.select("text").mapInArrow(choose, "shingle long, set_id long, common double").distinct()
 
 
 def _linked(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -190,25 +207,23 @@ def _linked(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame
     def merged(groups: DataFrame, links: DataFrame, name: str) -> DataFrame:
         return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links), f"{folder}/{name}")
 
-    members = grouped(nodes.where(F.col("members") <= SMALL_NODE).select("node", "set_id"), groups)
-    others = members.select("node", F.col("a").alias("b"), F.col("root").alias("other_root"))
-    pairs = members.join(others, "node").where("root != other_root AND a < b").select("a", "b")
+    def divided_pairs(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+        members = grouped(nodes, groups)
+        others = members.select("node", F.col("a").alias("b"), F.col("root").alias("other_root"))
+        return members.join(others, "node").where("root != other_root AND a < b").select("a", "b")
 
+    pairs = divided_pairs(nodes.where(F.col("members") <= SMALL_NODE).select("node", "set_id"), groups)
     crowd = grouped(nodes.where((F.col("members") > SMALL_NODE) & (F.col("level") >= ALIKE_LEVEL)).select("node", "set_id"), groups)
     divided = crowd.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    apart = crowd.join(divided, "node", "left_semi").select(F.col("a").alias("set_id")).distinct().join(sets, "set_id").select("id")
+    apart = crowd.join(divided, "node", "left_semi").select(F.col("a").alias("set_id")).distinct().join(sets, "set_id").select("id", "set_id", "tokens")
     apart, seen = stored_with(apart, f"{folder}/apart", n=F.count(F.lit(1)))
     if seen["n"]:
-        rarest = stored(_rarest_shingles(screened(texts, "id", apart)[0], shingle_words, percent), f"{folder}/rarest")
+        rarest = stored(_rarest_shingles(screened(texts, "id", apart.select("id"))[0], shingle_words, percent), f"{folder}/rarest")
         typical = rarest.groupBy("shingle").agg(F.max_by("set_id", F.struct("common", "set_id")).alias("b"), F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
         pairs = pairs.unionByName(rarest.join(typical, "shingle").where("set_id != b").select(F.col("set_id").alias("a"), "b"))
     groups = merged(groups, _confirmed(pairs, sets, texts, shingle_words, percent, f"{folder}/members"), "member-groups")
     if seen["n"]:
-        members = grouped(rarest.select("shingle", "set_id", "n"), groups)
-        others = members.select("shingle", F.col("a").alias("b"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
-        similar_size = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
-        rest = members.join(others, "shingle").where("root != other_root AND a < b").where(similar_size).select("a", "b")
-        groups = merged(groups, _confirmed(rest, sets, texts, shingle_words, percent, f"{folder}/rest"), "groups")
+        groups = merged(groups, _confirmed(divided_pairs(_deep_nodes(apart), groups), sets, texts, shingle_words, percent, f"{folder}/deep"), "groups")
 
     rooted = sets.select("set_id", "first").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     lowest = rooted.groupBy("root").agg(F.min("first").alias("lowest"))
