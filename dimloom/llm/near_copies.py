@@ -40,11 +40,10 @@ MIN_PERCENT = 85
 TREES = 10
 LEVELS = 8
 SMALL_NODE = 32
-#: Sets that have little in common don't stay in one large node up to this level.
+FIRST_DEPTHS = (1, 2, 3, 4)
+#: Sets that have little in common don't stay in one large node to the last of the first depths, so few sets go on from there.
 #: Of two similar ones that are in small nodes by then, one pair in 3,000 meets in none of the trees.
-ALIKE_LEVEL = 4
-#: Where branches of such nodes are looked at further down.
-DEPTHS = (6, 8, 11, 14, 18, 23, 29, 36, 45, 60, 80)
+NEXT_DEPTHS = (6, 9, 13, 18, 25, 36, 52, 80)
 #: Pairs whose tokens agree less often than this are far below any similarity that counts as a link.
 SKETCH_MARGIN = 0.25
 LAST_ID = (1 << 63) - 1  # stands for a null id
@@ -93,36 +92,27 @@ def _sketches(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("id", "text", "text_key").mapInArrow(sketch, "id long, text_key long, n_shingles long, set_id long, tokens array<int>")
 
 
-def _shared_nodes(sets: DataFrame, folder: str) -> DataFrame:
-    """Branch all sets level by level: node, set_id, level, how many ``members`` the node has, and its ``hub``, one of them."""
-    tree = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("tokens", t * LEVELS + 1, LEVELS)))
-    frontier = sets.select("set_id", tree.alias("tree", "path"))
-    for level in range(1, ALIKE_LEVEL + 1):
-        keyed = frontier.withColumn("node", F.xxhash64("tree", F.slice("path", 1, level)))
+def _shared_nodes(sets: DataFrame, depths: tuple[int, ...], folder: str) -> DataFrame:
+    """Branch ``sets`` (set_id, tokens), looking at the nodes of each of ``depths`` until all are small.
+
+    Returns node, set_id, depth, how many ``members`` the node has, and its
+    ``hub``, one of them. Deep trees go on with the tokens of the next trees.
+    """
+
+    def branch(tree: Column) -> Column:
+        own = F.slice("tokens", tree * LEVELS + 1, depths[-1])
+        return F.slice(F.concat(own, F.slice("tokens", 1, tree * LEVELS)), 1, depths[-1])
+
+    frontier = sets.select("set_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), branch)).alias("tree", "path"))
+    for depth in depths:
+        keyed = frontier.withColumn("node", F.xxhash64("tree", F.slice("path", 1, depth)))
         shared = keyed.groupBy("node").agg(F.count(F.lit(1)).alias("members"), F.min("set_id").alias("hub")).where("members > 1")
         is_large = F.col("members") > SMALL_NODE
-        found, seen = stored_with(keyed.join(shared, "node"), f"{folder}/level={level}", large=F.count_if(is_large))
+        found, seen = stored_with(keyed.join(shared, "node"), f"{folder}/depth={depth}", large=F.count_if(is_large))
         if not seen["large"]:
             break
         frontier = found.where(is_large).select("set_id", "tree", "path")
-    return sets.sparkSession.read.schema(found.select("node", "set_id", "members", "hub", F.lit(level).alias("level")).schema).parquet(folder)
-
-
-def _deep_nodes(alike: DataFrame) -> DataFrame:
-    """Branch sets (set_id, tokens) that are much alike until each node is small: node, set_id.
-
-    Their trees go on with the tokens of the next trees. All depths are looked at
-    in one go, and of each branch the first node that is small counts.
-    """
-
-    def nodes(tree: Column) -> Column:
-        start = tree * LEVELS
-        path = F.concat(F.slice("tokens", start + 1, TREES * LEVELS), F.slice("tokens", 1, start))
-        return F.array(*[F.struct(tree.alias("tree"), F.lit(depth).alias("depth"), F.xxhash64(tree, F.slice(path, 1, depth)).alias("node")) for depth in DEPTHS])
-
-    keyed = alike.select("set_id", F.inline(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), nodes))))
-    small = keyed.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where((F.col("members") > 1) & (F.col("members") <= SMALL_NODE))
-    return keyed.join(small, "node").groupBy("set_id", "tree").agg(F.min_by("node", "depth").alias("node")).select("node", "set_id")
+    return sets.sparkSession.read.schema(found.select("node", "set_id", "members", "hub", F.lit(depth).alias("depth")).schema).parquet(folder)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
@@ -195,7 +185,7 @@ def _linked(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame
     smallest = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("id", "text_key")).alias("first"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("tokens").alias("tokens"))
     sets = stored(smallest.withColumn("id", F.col("first.id")), f"{folder}/distinct")
 
-    nodes = _shared_nodes(sets, f"{folder}/nodes")
+    nodes = _shared_nodes(sets, FIRST_DEPTHS, f"{folder}/nodes")
     hubs = nodes.where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     links = stored(_confirmed(hubs, sets, texts, shingle_words, percent, f"{folder}/hubs"), f"{folder}/hub-links")
     groups = components(links, f"{folder}/hub-groups")
@@ -208,12 +198,12 @@ def _linked(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame
         return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links), f"{folder}/{name}")
 
     def divided_pairs(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-        members = grouped(nodes, groups)
+        members = grouped(nodes.where(F.col("members") <= SMALL_NODE).select("node", "set_id"), groups)
         others = members.select("node", F.col("a").alias("b"), F.col("root").alias("other_root"))
         return members.join(others, "node").where("root != other_root AND a < b").select("a", "b")
 
-    pairs = divided_pairs(nodes.where(F.col("members") <= SMALL_NODE).select("node", "set_id"), groups)
-    crowd = grouped(nodes.where((F.col("members") > SMALL_NODE) & (F.col("level") >= ALIKE_LEVEL)).select("node", "set_id"), groups)
+    pairs = divided_pairs(nodes, groups)
+    crowd = grouped(nodes.where((F.col("members") > SMALL_NODE) & (F.col("depth") == FIRST_DEPTHS[-1])).select("node", "set_id"), groups)
     divided = crowd.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     apart = crowd.join(divided, "node", "left_semi").select(F.col("a").alias("set_id")).distinct().join(sets, "set_id").select("id", "set_id", "tokens")
     apart, seen = stored_with(apart, f"{folder}/apart", n=F.count(F.lit(1)))
@@ -223,7 +213,8 @@ def _linked(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame
         pairs = pairs.unionByName(rarest.join(typical, "shingle").where("set_id != b").select(F.col("set_id").alias("a"), "b"))
     groups = merged(groups, _confirmed(pairs, sets, texts, shingle_words, percent, f"{folder}/members"), "member-groups")
     if seen["n"]:
-        groups = merged(groups, _confirmed(divided_pairs(_deep_nodes(apart), groups), sets, texts, shingle_words, percent, f"{folder}/deep"), "groups")
+        deeper = _shared_nodes(apart, NEXT_DEPTHS, f"{folder}/deeper")
+        groups = merged(groups, _confirmed(divided_pairs(deeper, groups), sets, texts, shingle_words, percent, f"{folder}/deep"), "groups")
 
     rooted = sets.select("set_id", "first").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     lowest = rooted.groupBy("root").agg(F.min("first").alias("lowest"))
