@@ -11,8 +11,8 @@ from dimloom.operators.sequence import sequence_within_key, time_bucket
 from dimloom.session import shared_dir
 
 
-def interval_overlaps(df: DataFrame, keys: Sequence[str], lo: str, hi: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Ordered pairs (a, b) of rows with equal ``keys`` and different ``lo`` whose
+def interval_overlaps(df: DataFrame, keys: Sequence[str], lo: str, hi: str, carry: Sequence[str] = (), ident: str | None = None) -> DataFrame:
+    """Ordered pairs (a, b) of rows with equal ``keys`` and different ``ident`` (``lo`` by default) whose
     intervals overlap: ``a.lo < b.hi and b.lo < a.hi`` (touching intervals do not).
 
     Rows are ranked by ``lo`` within their key. The rows that start inside an
@@ -24,10 +24,10 @@ def interval_overlaps(df: DataFrame, keys: Sequence[str], lo: str, hi: str, carr
     """
     shared_dir(df.sparkSession)
     group = F.sha2(F.to_json(F.struct(*[F.col(c) for c in keys])), 256)
-    rows = df.select(*carry, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), group.alias("_grp")).where("_lo IS NOT NULL AND _hi IS NOT NULL")
+    rows = df.select(*carry, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), F.col(ident or lo).alias("_id"), group.alias("_grp")).where("_lo IS NOT NULL AND _hi IS NOT NULL")
     ranked = sequence_within_key(rows, "_grp", "_lo", ["_lo", "_hi"], next_ts_out="_next_lo", rank_out="_rank").checkpoint()
 
-    reaching = ranked.where("_next_lo < _hi").select("_grp", F.col("_hi").alias("_at"), F.lit(0).alias("_opens"), F.struct(*carry, "_lo", "_hi", "_rank").alias("_a"))
+    reaching = ranked.where("_next_lo < _hi").select("_grp", F.col("_hi").alias("_at"), F.lit(0).alias("_opens"), F.struct(*carry, "_lo", "_hi", "_id", "_rank").alias("_a"))
     starts = ranked.select("_grp", F.col("_lo").alias("_at"), F.lit(1).alias("_opens"), F.lit(None).cast(reaching.schema["_a"].dataType).alias("_a"))
     points = starts.unionByName(reaching).withColumn("_bucket", time_bucket(F.col("_at")))
     # At equal times ends come before starts: touching intervals do not overlap.
@@ -39,8 +39,8 @@ def interval_overlaps(df: DataFrame, keys: Sequence[str], lo: str, hi: str, carr
 
     ends = points.where("_opens = 0").join(before, ["_grp", "_bucket"]).select("_grp", "_a.*", (F.col("_before") + F.col("_inside")).alias("_last"))
     ends = ends.where("_last > _rank").withColumn("_b_rank", F.explode(F.sequence(F.col("_rank") + 1, F.col("_last"))))
-    others = ranked.select("_grp", F.col("_rank").alias("_b_rank"), F.col("_lo").alias("b_start"), F.col("_hi").alias("b_end"))
-    pairs = ends.join(others, ["_grp", "_b_rank"]).where((F.col("_lo") != F.col("b_start")) & (F.col("_lo") < F.col("b_end")))
+    others = ranked.select("_grp", F.col("_rank").alias("_b_rank"), F.col("_lo").alias("b_start"), F.col("_hi").alias("b_end"), F.col("_id").alias("_b_id"))
+    pairs = ends.join(others, ["_grp", "_b_rank"]).where(~F.col("_id").eqNullSafe(F.col("_b_id")) & (F.col("_lo") < F.col("b_end")))
     a, b = F.struct(F.col("_lo").alias("s"), F.col("_hi").alias("e")), F.struct(F.col("b_start").alias("s"), F.col("b_end").alias("e"))
     both = pairs.select(*carry, F.explode(F.array(F.struct(a.alias("a"), b.alias("b")), F.struct(b.alias("a"), a.alias("b")))).alias("_p"))
     return both.select(*carry, F.col("_p.a.s").alias("a_start"), F.col("_p.a.e").alias("a_end"), F.col("_p.b.s").alias("b_start"), F.col("_p.b.e").alias("b_end"))

@@ -216,16 +216,21 @@ def flatten_to_grain(extracted: DataFrame, drop_filled_zero_length: bool = False
     )
 
 
+def rank_in_grain(rows: DataFrame, grain: list[str] = GRAIN) -> DataFrame:
+    """Number the rows of each grain in ``_grain_rank``: the earliest end first, then the later ingest, then the smaller event id."""
+    w = Window.partitionBy(*grain).orderBy(
+        F.col("end_date").asc_nulls_last(), F.col("ingest_date").desc_nulls_last(), F.col("event_id").asc_nulls_last()
+    )
+    return rows.withColumn("_grain_rank", F.row_number().over(w))
+
+
 def dedupe_to_grain(rows: DataFrame, grain: list[str] = GRAIN) -> DataFrame:
-    """One row per grain: the earliest end wins, then the later ingest, then the smaller event id.
+    """The first row of each grain.
 
     The grain includes the start time, so each group is small; the filter on
     the rank plans as a per-group top-1.
     """
-    w = Window.partitionBy(*grain).orderBy(
-        F.col("end_date").asc_nulls_last(), F.col("ingest_date").desc_nulls_last(), F.col("event_id").asc_nulls_last()
-    )
-    return rows.withColumn("_grain_rank", F.row_number().over(w)).where(F.col("_grain_rank") == 1).drop("_grain_rank")
+    return rank_in_grain(rows, grain).where(F.col("_grain_rank") == 1).drop("_grain_rank")
 
 
 GRAIN_ROW_COLUMNS = [

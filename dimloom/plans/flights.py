@@ -436,7 +436,7 @@ def freshness_failure(fact: DataFrame, now: dt.datetime, hours: int = 24) -> Dat
 
 
 def airport_overlaps(airports: DataFrame) -> DataFrame:
-    return interval_overlaps(airports, ["airport_code"], "valid_from", "valid_to", carry=["airport_code"]).select(
+    return interval_overlaps(airports, ["airport_code"], "valid_from", "valid_to", ident="airport_id", carry=["airport_code"]).select(
         "airport_code", F.col("a_start").alias("a_valid_from"), F.col("a_end").alias("a_valid_to"),
         F.col("b_start").alias("b_valid_from"), F.col("b_end").alias("b_valid_to"),
     )

@@ -61,6 +61,15 @@ class Lookups:
             raws = lk.current_members(dim_raw, "id_raw")
         return cls(articles, raws, lk.current_colors(dim_article_color), lk.latest_order_versions(raw_order))
 
+    def keyed(self) -> dict[str, tuple[DataFrame, list[str]]]:
+        """Each lookup with only the columns that reach the fact, and the fact columns that are its key."""
+        return {
+            "articles": (self.articles.select("id_article", *lk.ATTRIBUTES), ["id_article"]),
+            "raws": (self.raws.select("id_raw", *lk.ATTRIBUTES), ["id_raw"]),
+            "colors": (self.colors.select("id_article", "id_color", "cod_article"), ["id_article", "id_color"]),
+            "orders": (self.orders.select("id_order", "id_raw_material_order"), ["id_order"]),
+        }
+
     @classmethod
     def read(cls, spark: SparkSession, root: str, variant: LoadVariant = OPTIMIZED, as_of: Column | None = None) -> "Lookups":
         tables = [scan_table(spark, root, t) for t in ("dim_article", "dim_raw", "dim_article_color", "raw_order")]
@@ -76,6 +85,18 @@ def enrich(rows: DataFrame, lookups: Lookups, variant: LoadVariant = OPTIMIZED)
     return lk.attach_color_and_order(with_attrs, lookups.colors, lookups.orders, missing_order_key=0 if variant.keep_deletes else None)
 
 
+RESOLVED = [*lk.ATTRIBUTES, "cod_article", "id_raw_material_order"]
+
+
+def renew_attributes(fact: DataFrame, lookups: Lookups, run_time: Column, run_user: Column, variant: LoadVariant = OPTIMIZED) -> DataFrame:
+    """Stored rows with their six looked-up columns as the lookups have them now; only rows that change get the modification stamps."""
+    stored = fact.select(*[c for c in fact.columns if c not in RESOLVED], F.struct(*RESOLVED).alias("_stored"))
+    resolved = enrich(stored, lookups, variant)
+    changed = ~F.struct(*RESOLVED).eqNullSafe(F.col("_stored"))
+    stamps = {"modification_date": run_time.cast("timestamp"), "modification_user": run_user.cast("string")}
+    return resolved.select(*[F.when(changed, stamps[c]).otherwise(F.col(c)).alias(c) if c in stamps else F.col(c) for c in fact.columns])
+
+
 def mark_tombstones(rows: DataFrame) -> DataFrame:
     """A final delete is kept as a closed zero-length row: end = start, not current."""
     final_delete = (F.col("action") == ACTION_DELETE) & F.col("filled_next").isNull()
@@ -95,6 +116,13 @@ def history_rows(events: DataFrame, lookups: Lookups, variant: LoadVariant = OPT
     return enrich(rows, lookups, variant)
 
 
+def lineage(rows: DataFrame) -> Column:
+    """The event that a row came from; its end is null while the row is current."""
+    return F.struct(
+        "event_name", "event_id", "event_pk", "ingest_date", "event_date", rows["filled_next"].alias("next_event_date"), F.lit("rule_events").alias("event_entity"),
+    )
+
+
 def conform(rows: DataFrame, load_date: Column, load_user: Column) -> DataFrame:
     """Cast to the fact schema and stamp the load; flags become booleans (-1 reads true)."""
     return rows.select(
@@ -106,7 +134,7 @@ def conform(rows: DataFrame, load_date: Column, load_user: Column) -> DataFrame:
         load_user.cast("string").alias("load_user"),
         F.lit(None).cast("timestamp").alias("modification_date"),
         F.lit(None).cast("string").alias("modification_user"),
-        F.col("metadata").alias("event_metadata"),
+        lineage(rows).alias("event_metadata"),
     ).select(*STORED_COLUMNS)
 
 

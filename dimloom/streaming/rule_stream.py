@@ -1,16 +1,18 @@
 """Stream-driven loading of the history fact.
 
 New rule events are read as a Structured Streaming source and applied in
-``foreachBatch``. Each batch:
+``foreachBatch``. The fact and the events it holds are stored in buckets by
+entity. Each batch:
 
 * closes the current rows of entities that received in-order events at the
   time of their first new event and appends the new rows;
 * rebuilds entities with late events (an event not after everything already
-  loaded for the entity) from the whole event log, since the fact does not
+  loaded for the entity) from their stored events, since the fact does not
   keep deletes and cannot be patched in place for them;
-* re-resolves lookup attributes of rows whose article or raw material changed
-  since the last watermark;
-* publishes the new fact version together with the watermarks of the run.
+* compares the lookups with those of the last load, and resolves the looked-up
+  columns anew in every bucket that uses a changed key;
+* reads and rewrites only the buckets that this touches, and publishes them
+  together with the lookups and watermarks of the run.
 
 A batch id that is already published is skipped, so a replayed batch after a
 failure changes nothing (``foreachBatch`` is at-least-once).
@@ -25,10 +27,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimloom.operators.buckets import BucketStore, Change
 from dimloom.operators.rule_events import OPTIMIZED, LoadVariant, distinct_events, drop_zero_length
-from dimloom.operators.tables import append_rows, last_published_batch, latest_version, published_path, published_versions, write_version
-from dimloom.plans.fact_maintenance import changed_members, new_watermarks, propagate_dimensions
-from dimloom.plans.rule_history import FACT_COLUMNS, STORED_COLUMNS, Lookups, build_fact, read_events
+from dimloom.operators.tables import append_rows
+from dimloom.plans.fact_maintenance import new_watermarks
+from dimloom.plans.rule_history import FACT_COLUMNS, STORED_COLUMNS, Lookups, build_fact, read_events, renew_attributes
 from dimloom.session import run_dir, table_path
 from dimloom.sources.tables import scan_table
 
@@ -59,7 +62,7 @@ def apply_batch(
     batch_raw: DataFrame,
     prior_raw: DataFrame,
     lookups: Lookups,
-    changed: DataFrame | None,
+    renew: bool,
     run_time: Column,
     run_user: Column,
     variant: LoadVariant = OPTIMIZED,
@@ -67,7 +70,8 @@ def apply_batch(
     """The fact after applying one batch of raw events (stored columns).
 
     ``prior_raw`` holds the raw events already reflected in ``fact``; events
-    of the batch that are already there (re-deliveries) are ignored.
+    of the batch that are already there (re-deliveries) are ignored. With
+    ``renew``, all rows get their looked-up columns from ``lookups``.
     """
     batch = distinct_events(batch_raw).join(prior_raw.select("event_id"), "event_id", "left_anti")
     late = late_entities(batch, prior_raw)
@@ -81,6 +85,7 @@ def apply_batch(
             F.when(closes, F.col("_first_new")).otherwise(F.col(c)).alias(c) if c == "end_date"
             else F.when(closes, F.lit(0).cast("bigint")).otherwise(F.col(c)).alias(c) if c == "is_actual"
             else F.when(closes, run_time.cast("timestamp")).otherwise(F.col(c)).alias(c) if c == "modification_date"
+            else F.when(closes, F.col(c).withField("next_event_date", F.col("_first_new"))).otherwise(F.col(c)).alias(c) if c == "event_metadata"
             else F.when(closes, run_user.cast("string")).otherwise(F.col(c)).alias(c) if c == "modification_user"
             else F.col(c)
             for c in STORED_COLUMNS
@@ -90,75 +95,93 @@ def apply_batch(
     log_all = prior_raw.unionByName(batch_raw.select(*prior_raw.columns))
     rebuilt = build_fact(log_all.join(late, "event_pk", "left_semi"), lookups, variant, run_time, run_user)
     result = expired.unionByName(appended).unionByName(rebuilt)
-    if changed is not None:
-        result = propagate_dimensions(result, lookups, changed, run_time, run_user, guard=False).drop("_updated")
+    if renew:
+        result = renew_attributes(result, lookups, run_time, run_user, variant)
     return result.select(*STORED_COLUMNS)
 
 
-def applied_events(events: DataFrame) -> DataFrame:
-    """What a version records of the events it was the first to hold."""
-    return events.select("event_id").distinct()
+def changed_keys(new: DataFrame, old: DataFrame, key: list[str]) -> DataFrame:
+    """Keys whose row was added, removed or changed between two states of a lookup."""
+    return new.unionByName(old).groupBy(*new.columns).agg(F.count(F.lit(1)).alias("_n")).where("_n = 1").select(*key).distinct()
 
 
 class FactLoader:
-    """Applies stream batches to a published fact and commits fact, watermarks and applied events together.
+    """Applies stream batches to a stored fact and commits fact, events, lookups and watermarks together.
 
     Batch ids count within one stream, that is one checkpoint. A full refresh
-    starts another stream; the loader goes on with that of the latest version.
+    starts another stream; the loader goes on with that of the latest commit.
     """
 
     def __init__(self, spark: SparkSession, root: str, fact_root: str, variant: LoadVariant = OPTIMIZED, stream: str | None = None):
         self.spark, self.root, self.fact_root, self.variant = spark, root, fact_root, variant
         self.runs_path = f"{fact_root.rstrip('/')}/_load_runs"
-        latest = latest_version(spark, fact_root)
+        self.store = BucketStore(spark, fact_root, "event_pk")
+        latest = self.store.latest()
         self.stream = stream or (latest["stream"] if latest else None)
+        self.event_schema = read_events(spark, root).schema
+        self.fact_schema = build_fact(read_events(spark, root).limit(0), Lookups.read(spark, root)).schema
 
     def current_fact(self) -> DataFrame:
-        path = published_path(self.spark, self.fact_root)
-        if path is None:
-            return self.spark.createDataFrame([], build_fact(read_events(self.spark, self.root).limit(0), Lookups.read(self.spark, self.root)).schema)
-        return self.spark.read.parquet(f"{path}/data")
+        self.store.latest()
+        return self.store.read("fact", self.fact_schema)
 
-    def applied(self) -> DataFrame | None:
-        """Ids of all events that the fact holds, from the versions of this stream."""
-        versions = published_versions(self.spark, self.fact_root)
-        paths = [] if versions is None else [r["path"] for r in versions.where(F.col("stream").eqNullSafe(F.lit(self.stream))).select("path").collect()]
-        return self.spark.read.parquet(*[f"{p}/applied" for p in paths]).distinct() if paths else None
+    def watermarks(self) -> DataFrame:
+        """Watermarks of the source table plus those committed with the loads."""
+        self.store.latest()
+        base = scan_table(self.spark, self.root, "watermarks")
+        return base.unionByName(self.store.read("watermarks", new_watermarks(self.spark, dt.datetime.now(dt.timezone.utc)).schema))
 
     def process(self, batch_raw: DataFrame, batch_id: int) -> None:
-        done = last_published_batch(self.spark, self.fact_root, self.stream)
-        if done is not None and batch_id <= done:
+        """Apply one batch of events; one that is already published is skipped."""
+        latest = self.store.latest()
+        if latest and latest["stream"] == self.stream and latest["batch_id"] is not None and batch_id <= latest["batch_id"]:
             log.info("batch %d already published; skipped", batch_id)
             return
+        self._recorded(batch_raw, batch_id)
+
+    def refresh_lookups(self) -> None:
+        """Bring the stored fact up to date with the lookups when no event arrives."""
+        latest = self.store.latest()
+        self._recorded(read_events(self.spark, self.root).limit(0), latest["batch_id"] if latest else None)
+
+    def _recorded(self, batch_raw: DataFrame, batch_id: int | None) -> None:
         read_time = dt.datetime.now(dt.timezone.utc)
-        spark = self.spark
         try:
-            events = read_events(spark, self.root)
-            batch_raw = batch_raw.select(*events.columns)
-            applied = self.applied()
-            prior = events.where(F.lit(False)) if applied is None else events.join(applied, "event_id", "left_semi").select(*events.columns)
-            lookups = Lookups.read(spark, self.root, self.variant)
-            changed = changed_members(scan_table(spark, self.root, "dim_article"), scan_table(spark, self.root, "dim_raw"), self._watermarks())
-            run_ts = F.lit(read_time).cast("timestamp")
-            fact = apply_batch(self.current_fact(), batch_raw, prior, lookups, changed, run_ts, F.current_user(), self.variant)
-            together = {"watermarks": new_watermarks(spark, read_time), "applied": applied_events(batch_raw)}
-            write_version(spark, fact, self.fact_root, cluster_by="start_date", extra=together, batch_id=batch_id, stream=self.stream)
+            self._load(batch_raw.select(*self.event_schema.names), batch_id, read_time)
         except Exception as error:
             self._record_run(batch_id, read_time, "FAILED", str(error)[:2000])
             raise
         self._record_run(batch_id, read_time, "SUCCEEDED", None)
 
-    def _record_run(self, batch_id: int, read_time: dt.datetime, state: str, message: str | None) -> None:
+    def _load(self, batch_raw: DataFrame, batch_id: int | None, read_time: dt.datetime) -> None:
+        lookups = Lookups.read(self.spark, self.root, self.variant)
+        renewed, changes = self._changed_lookups(lookups)
+        arrived = self.store.buckets_of(batch_raw)
+        touched = sorted({*arrived, *renewed})
+        prior = self.store.read("events", self.event_schema, arrived)
+        if touched:
+            fact = self.store.read("fact", self.fact_schema, touched)
+            fact = apply_batch(fact, batch_raw, prior, lookups, bool(renewed), F.lit(read_time).cast("timestamp"), F.current_user(), self.variant)
+            changes["fact"] = Change(fact, touched)
+        if arrived:
+            changes["events"] = Change(distinct_events(batch_raw).join(prior.select("event_id"), "event_id", "left_anti").select(*self.event_schema.names), append=True)
+        changes["watermarks"] = Change(new_watermarks(self.spark, read_time), append=True, bucketed=False)
+        self.store.commit(changes, batch_id, self.stream)
+
+    def _changed_lookups(self, lookups: Lookups) -> tuple[list[int], dict[str, Change]]:
+        """Buckets whose rows use a key that changed since the last load, and the lookups to store for the next one."""
+        buckets, changes = set(), {}
+        for name, (new, key) in lookups.keyed().items():
+            changed = changed_keys(new, self.store.read(name, new.schema), key)
+            if not changed.isEmpty():
+                buckets.update(self.store.buckets_of(self.store.read("fact", self.fact_schema).select("event_pk", *key).join(changed, key, "left_semi")))
+                changes[name] = Change(new, bucketed=False)
+        return sorted(buckets), changes
+
+    def _record_run(self, batch_id: int | None, read_time: dt.datetime, state: str, message: str | None) -> None:
         row = (batch_id, read_time, state, message)
         append_rows(self.spark.createDataFrame([row], "batch_id bigint, run_start timestamp, state string, error_message string"), self.runs_path)
 
-    def _watermarks(self) -> DataFrame:
-        """Watermarks of the source table plus those committed with published versions."""
-        base = scan_table(self.spark, self.root, "watermarks")
-        versions = published_versions(self.spark, self.fact_root)
-        batches = [] if versions is None else [r["path"] for r in versions.where("batch_id >= 0").select("path").collect()]
-        return base.unionByName(self.spark.read.parquet(*[f"{p}/watermarks" for p in batches])) if batches else base
-
 
 def event_stream(spark: SparkSession, root: str, since: Column | None = None, files_per_batch: int | None = None) -> DataFrame:
     """``rule_events`` of ``root``, a file or a folder of files in any store, as a streaming source with an explicit schema."""
@@ -181,11 +204,13 @@ def drain(loader: FactLoader, stream: DataFrame, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def publish_initial(spark: SparkSession, root: str, fact_root: str, before: Column) -> None:
+def publish_initial(spark: SparkSession, root: str, fact_root: str, before: Column | None = None, lookups: Lookups | None = None) -> None:
     """Build the fact from the events ingested before a time and publish it as the start of a stream."""
-    events = read_events(spark, root).where(F.col("ingest_date") < before)
-    fact = build_fact(events, Lookups.read(spark, root))
-    write_version(spark, fact, fact_root, cluster_by="start_date", extra={"applied": applied_events(events)}, batch_id=-1, stream=uuid.uuid4().hex)
+    events = read_events(spark, root) if before is None else read_events(spark, root).where(F.col("ingest_date") < before)
+    lookups = lookups or Lookups.read(spark, root)
+    changes = {"fact": Change(build_fact(events, lookups)), "events": Change(distinct_events(events))}
+    changes |= {name: Change(rows, bucketed=False) for name, (rows, _) in lookups.keyed().items()}
+    BucketStore(spark, fact_root, "event_pk").commit(changes, batch_id=-1, stream=uuid.uuid4().hex)
 
 
 def history_fact_stream_load(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -209,13 +234,10 @@ def full_refresh(spark: SparkSession, root: str, fact_root: str, checkpoint: str
     stream = uuid.uuid4().hex
     replay = FactLoader(spark, root, f"{fact_root.rstrip('/')}_refresh-{stream}", stream=stream)
     drain(replay, event_stream(spark, root), checkpoint)
-    applied = replay.applied()
-    extra = {
-        "applied": applied if applied is not None else applied_events(read_events(spark, root).limit(0)),
-        "watermarks": new_watermarks(spark, dt.datetime.now(dt.timezone.utc)),
-    }
-    done = last_published_batch(spark, replay.fact_root, stream)
-    write_version(spark, replay.current_fact(), fact_root, cluster_by="start_date", extra=extra, batch_id=-1 if done is None else done, stream=stream)
+    done = replay.store.latest()
+    if done is None:
+        replay.refresh_lookups()
+    BucketStore(spark, fact_root, "event_pk").adopt(replay.store, done["batch_id"] if done else -1, stream)
     return FactLoader(spark, root, fact_root).current_fact()
 
 
@@ -233,27 +255,16 @@ def history_fact_full_refresh(spark: SparkSession, root: str) -> DataFrame:
 def replay_in_batches(spark: SparkSession, root: str, unit: str = "hour") -> DataFrame:
     """Load the fact from empty through consecutive ingest batches of one ``unit`` each.
 
-    Every batch goes through ``apply_batch`` and is published as a new version
-    with one load-run row, exactly as the scheduled incremental task would do
+    Every batch is loaded and recorded as the scheduled incremental task would do
     it; the final fact equals one full build (audit columns aside). The batch
     boundaries (one per ``unit`` with events) are the only values collected.
     """
     events = read_events(spark, root)
-    lookups = Lookups.read(spark, root)
-    base = run_dir(spark, f"fact_replay_{unit}")
-    fact_root, runs = f"{base}/fact", f"{base}/_load_runs"
-    starts = [r["b"] for r in events.select(F.date_trunc(unit, "ingest_date").alias("b")).where("b IS NOT NULL").distinct().orderBy("b").collect()]
-    empty = build_fact(events.limit(0), lookups)
-    current = spark.createDataFrame([], empty.schema)
-    for i, start in enumerate(starts):
-        begin = F.lit(start).cast("timestamp")
-        batch = events.where(F.date_trunc(unit, "ingest_date") == begin)
-        prior = events.where(F.col("ingest_date") < begin)
-        fact = apply_batch(current, batch, prior, lookups, None, begin, F.current_user())
-        path = write_version(spark, fact, fact_root, batch_id=i)
-        current = spark.read.parquet(f"{path}/data")
-        append_rows(spark.createDataFrame([(i, start, "SUCCEEDED")], "batch_id bigint, run_start timestamp, state string"), runs)
-    return current.select(*FACT_COLUMNS)
+    loader = FactLoader(spark, root, f"{run_dir(spark, f'fact_replay_{unit}')}/fact")
+    begin = F.date_trunc(unit, "ingest_date")
+    for i, row in enumerate(events.select(begin.alias("b")).where("b IS NOT NULL").distinct().orderBy("b").collect()):
+        loader.process(events.where(begin == F.lit(row["b"]).cast("timestamp")), i)
+    return loader.current_fact().select(*FACT_COLUMNS)
 
 
 def history_fact_monthly_replay(spark: SparkSession, root: str) -> DataFrame:

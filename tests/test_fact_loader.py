@@ -5,7 +5,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from dimloom.operators.tables import latest_version
 from dimloom.plans import rule_history as rh
 from dimloom.session import run_dir, table_root
 from dimloom.streaming import rule_stream as rs
@@ -42,7 +41,7 @@ def test_batches_restarts_and_refresh_equal_a_full_build(spark, root):
     base = run_dir(spark, "loader-test")
     for _ in range(2):
         rs.drain(rs.FactLoader(spark, root, f"{base}/fact"), rs.event_stream(spark, root, files_per_batch=1), f"{base}/checkpoint")
-    assert latest_version(spark, f"{base}/fact")["batch_id"] == 1
+    assert rs.FactLoader(spark, root, f"{base}/fact").store.latest()["batch_id"] == 1
     _assert_full(spark, root, rs.FactLoader(spark, root, f"{base}/fact").current_fact())
 
     rs.full_refresh(spark, root, f"{base}/fact", f"{base}/second")
@@ -57,16 +56,45 @@ def test_a_failed_batch_is_recorded_and_runs_again(spark, root, monkeypatch):
     loader = rs.FactLoader(spark, root, f"{base}/fact")
     events = rh.read_events(spark, root)
     with monkeypatch.context() as patched:
-        patched.setattr(rs, "write_version", lambda *a, **k: (_ for _ in ()).throw(OSError("storage away")))
+        patched.setattr(rs.BucketStore, "commit", lambda *a, **k: (_ for _ in ()).throw(OSError("storage away")))
         with pytest.raises(OSError, match="storage away"):
             loader.process(events, 0)
-    assert latest_version(spark, f"{base}/fact") is None
+    assert loader.store.latest() is None
     loader.process(events, 0)
     _assert_full(spark, root, loader.current_fact())
     runs = {(r.state, r.error_message) for r in spark.read.parquet(loader.runs_path).collect()}
     assert runs == {("FAILED", "storage away"), ("SUCCEEDED", None)}
 
 
+def test_changed_lookups_reach_stored_rows_and_other_buckets_keep_their_files(spark, root):
+    """Colours and orders too, with and without new events."""
+    _add_events(spark, root, [event(f"r{i}", 100 + i, ts(1), ingest=SAME, article_id=1000 + i, color_id=3, order_raw_material_code=i) for i in range(12)])
+    loader = rs.FactLoader(spark, root, f"{run_dir(spark, 'loader-lookups')}/fact")
+    loader.process(rh.read_events(spark, root), 0)
+
+    def renew(table, row):
+        path = f"{root}/{table}.parquet"
+        spark.createDataFrame([row], spark.read.parquet(path).schema).write.mode("append").parquet(path)
+
+    before = loader.store.latest()["folders"]
+    renew("dim_article_color", (555, 1004, 3, 1))
+    loader.refresh_lookups()
+    _assert_full(spark, root, loader.current_fact())
+    after = loader.store.latest()["folders"]
+    facts = {name for name in before if name.startswith("fact/")}
+    assert len([name for name in facts if before[name] != after[name]]) == 1 < len(facts)
+    assert [(r.cod_article, r.id_article) for r in loader.current_fact().where("modification_date IS NOT NULL").collect()] == [(555, 1004)]
+
+    loader.refresh_lookups()
+    assert {n: f for n, f in loader.store.latest()["folders"].items() if n.startswith("fact/")} == {n: f for n, f in after.items() if n.startswith("fact/")}
+    renew("raw_order", (7, 777, None))
+    renew("dim_article", (1009, 4, 4, 4, 4, 1, ts(9)))
+    loader.process(spark.createDataFrame([event("a4", 1, ts(5), ingest=SAME)], EVENT_SCHEMA), 1)
+    _add_events(spark, root, [event("a4", 1, ts(5), ingest=SAME)])
+    _assert_full(spark, root, loader.current_fact())
+    assert loader.watermarks().count() == 8
+
+
 def test_a_malformed_payload_does_not_stop_the_build(spark):
     good = event("a1", 1, ts(1))
     broken = (*event("x1", 9, ts(1))[:-1], '{"RULE": {')  # deliberately cut off
