@@ -2,9 +2,12 @@
 
 Words become a template: numbers, units after numbers, and names are replaced by
 typed placeholders. Windows of the benchmark's templates are hash-joined with
-those of the documents. Where most windows of a question are found, the values
-behind its placeholders are compared: a rewritten question puts one new value
-wherever one old value stood.
+those of the documents. Where most windows of a question are found, or a long
+run of its words without a gap, the values behind its placeholders are compared:
+a rewritten question puts one new value wherever one old value stood.
+
+Questions without a usable window, as they are short or mostly numbers, are
+looked for as they stand, by their whole sequence of words.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ from dimloom.sources.tables import scan_table
 
 WINDOW_WORDS = 5
 MIN_OVERLAP = 0.8
+#: An excerpt of so many words in a row counts whatever its share of the question.
+EXCERPT_WORDS = 13
+#: One or two words alone are ordinary language and no question.
+MIN_WHOLE_WORDS = 3
 MIN_LITERAL_WORDS = 2
 BLOCK_BYTES = 32 << 20
 UNITS = (
@@ -74,6 +81,31 @@ def template_windows(piece: TextSlice, shape: np.ndarray) -> tuple[np.ndarray, n
     return starts, SpanHasher(shape).spans(starts, starts + WINDOW_WORDS)
 
 
+def exact_words(piece: TextSlice, values: np.ndarray) -> SpanHasher:
+    """Words as they are compared without placeholders: marks around them don't count, but a word of marks does."""
+    starts, ends = piece.trimmed()
+    return SpanHasher(np.where(ends > starts, values, piece.hashes()))
+
+
+def longest_runs(pair: np.ndarray, place: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each window found, the most words without a gap that its document and question share anywhere.
+
+    Windows belong to one run if they keep their distance and overlap or touch.
+    """
+    shift = place - start
+    order = np.lexsort((start, shift, pair))
+    pair, shift, start = pair[order], shift[order], start[order]
+    breaks = (np.diff(pair) != 0) | (np.diff(shift) != 0) | (np.diff(start) > WINDOW_WORDS)
+    first = np.append(0, np.flatnonzero(breaks) + 1)
+    last = np.append(first[1:], len(start)) - 1
+    words = start[last] - start[first] + WINDOW_WORDS
+    pairs = np.append(0, np.flatnonzero(np.diff(pair[first])) + 1)
+    longest = np.repeat(np.maximum.reduceat(words, pairs), np.diff(np.append(first[pairs], len(start))))
+    out = np.empty_like(longest)
+    out[order] = longest
+    return out
+
+
 class Questions:
     """Template windows of some benchmark items, ready to be looked up."""
 
@@ -87,6 +119,38 @@ class Questions:
         self.sizes = np.bincount(self.owners, minlength=len(item_ids))
         self.near = np.zeros(1 << 20, dtype=bool)
         self.near[self.hashes >> np.uint64(44)] = True
+        self._index_whole(items)
+
+    def _index_whole(self, items: TextSlice) -> None:
+        """Index the items that have no window by their first words, five at most, and by all of them."""
+        lengths = np.diff(items.word_offsets)
+        whole = np.flatnonzero((self.sizes == 0) & (lengths >= MIN_WHOLE_WORDS))
+        words, first = exact_words(items, self.values), items.word_offsets[whole]
+        self.whole = {}
+        for opening in range(MIN_WHOLE_WORDS, WINDOW_WORDS + 1):
+            own = np.minimum(lengths[whole], WINDOW_WORDS) == opening
+            if own.any():
+                keys = words.spans(first[own], first[own] + opening)
+                order = np.argsort(keys, kind="stable")
+                item = whole[own][order]
+                self.whole[opening] = keys[order], item, lengths[item], words.spans(first[own][order], first[own][order] + lengths[item])
+
+    def _found_whole(self, piece: TextSlice, values: np.ndarray) -> list[tuple[int, int, float, int, int]]:
+        """``found_in`` for the items that have no window."""
+        words, found = exact_words(piece, values) if self.whole else None, set()
+        for opening, (keys, item, length, full) in self.whole.items():
+            at = np.arange(max(len(values) - opening + 1, 0))
+            hashes = words.spans(at, at + opening)
+            low, high = (np.searchsorted(keys, hashes, side=side) for side in ("left", "right"))
+            for k in range(int((high - low).max(initial=0))):
+                here = np.flatnonzero(low + k < high)
+                which, begin = low[here] + k, at[here]
+                end = begin + length[which]
+                inside = end <= piece.word_offsets[piece.owners[begin] + 1]
+                which, begin, end = which[inside], begin[inside], end[inside]
+                same = words.spans(begin, end) == full[which]
+                found |= set(zip(piece.owners[begin[same]].tolist(), item[which[same]].tolist(), strict=True))
+        return [(document, item, 1.0, 0, 0) for document, item in sorted(found)]
 
     def found_in(self, piece: TextSlice, least: float) -> list[tuple[int, int, float, int, int]]:
         """Document, item, overlap, slots and changed slots of every question found in a slice."""
@@ -95,18 +159,19 @@ class Questions:
         maybe = np.flatnonzero(self.near[hashes >> np.uint64(44)])
         low, high = (np.searchsorted(self.hashes, hashes[maybe], side=side) for side in ("left", "right"))
         counts = high - low
+        rows = self._found_whole(piece, values)
         if not counts.sum():
-            return []
+            return rows
         place = np.repeat(at[maybe], counts)
         window = np.repeat(low - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
         pair = piece.owners[place] * len(self.item_ids) + self.owners[window]
         order = np.argsort(pair, kind="stable")
         groups = np.split(order, np.flatnonzero(np.diff(pair[order])) + 1)
-        rows = []
+        runs = longest_runs(pair, place, self.starts[window])
         for group in groups:
             document, item = divmod(int(pair[group[0]]), len(self.item_ids))
             overlap = len(np.unique(window[group])) / self.sizes[item]
-            if overlap >= least:
+            if overlap >= least or runs[group[0]] >= EXCERPT_WORDS:
                 n_slots, n_changed, consistent = self._slots(place[group], self.starts[window[group]], values)
                 if consistent:
                     rows.append((document, item, float(overlap), n_slots, n_changed))
@@ -139,8 +204,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_overlap: float =
     """Questions of ``benchmark`` (item_id, text) found in whole texts of ``documents`` (doc_id, text), a row for each pair.
 
     A question counts as found with ``min_overlap`` of its five-word template
-    windows. Questions of fewer than five words have no window and are never
-    found. Null and empty texts match nothing, repeated rows repeat their
+    windows, or with an excerpt of 13 words in a row. One without a window that
+    has two literal words, such as a short or numeric one, must stand there word
+    for word; questions of one or two words are not looked for. Null and empty texts match nothing, repeated rows repeat their
     result, other columns are ignored, and an empty benchmark finds nothing.
     Large benchmarks are compared block by block, each with all documents.
     """
@@ -164,7 +230,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_overlap: float =
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
-    """``documents`` without the rows whose text holds a question; all columns are kept."""
+    """``documents`` without the rows whose text holds a question, as ``find_leaks`` tells; all columns are kept.
+
+    Null and empty texts hold none and stay, and so do repeated rows without one.
+    """
     at = documents.columns.index("text")
     for questions in question_blocks(benchmark):
 

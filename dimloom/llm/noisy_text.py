@@ -4,10 +4,13 @@ A disguised word is a noisy signal of a plain one: digits and symbols replace
 letters, separators are put between letters, and letters are repeated. Every
 observed character offers some readings, each with a cost; Viterbi finds the
 reading with the highest total of language-model and channel log probability.
+A single space between letters may be a separator or the end of a word, so a
+whole sentence of spaced-out letters is read as words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,8 +29,10 @@ READINGS = {
 SUBSTITUTION, DROPPED, DROPPED_LETTER, REPEATED, DOUBLED = -1.0, -0.5, -6.0, -0.3, -4.0
 BOUNDARY, OTHER = 0, 27  # classes of the language model: 1 to 26 are letters, other bytes share the rest
 N_CLASSES = 32
-LONGEST = 40
-REMEMBERED = 100_000
+#: Results are remembered for this many disguised words of up to so many characters; longer ones are read anew each time.
+REMEMBERED, REMEMBERED_CHARS = 100_000, 64
+LONG_RUN = re.compile(r"(\S)\1{3,}")
+WIDE_GAP = re.compile(r"\s{2,}")
 
 _CLASS = np.zeros(256, dtype=np.int64)
 _CLASS[128:] = OTHER + np.arange(128) % (N_CLASSES - OTHER)
@@ -72,33 +77,48 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self.model = model.tolist()
-        self.restore = lru_cache(maxsize=REMEMBERED)(self._restore)
+        self._remembered = lru_cache(maxsize=REMEMBERED)(self._restore)
 
     def __reduce__(self):
         return Restorer, (np.array(self.model),)
 
+    def restore(self, observed: str) -> str:
+        """The most likely plain text behind ``observed``: a word, or several with a space between them.
+
+        Takes time in proportion to the length. More than three equal characters
+        in a row say no more than three, and a wide gap always ends a word.
+        """
+        observed = WIDE_GAP.sub("\n", LONG_RUN.sub(r"\1\1\1", observed.lower().strip()))
+        return (self._remembered if len(observed) <= REMEMBERED_CHARS else self._restore)(observed)
+
     def _restore(self, observed: str) -> str:
-        """The most likely plain word behind ``observed``."""
         model = self.model
-        # A state is the last two letters, whether the last was just written, and the word so far.
-        states = {(BOUNDARY, BOUNDARY): (0.0, "")}
-        observed = observed.lower()
+        # A state is the last two letters; it has its best score and the letters so far, last one first.
+        states: dict[tuple[int, int], tuple[float, tuple | None]] = {(BOUNDARY, BOUNDARY): (0.0, None)}
         for place, character in enumerate(observed):
             collapse = REPEATED if character * 3 in observed[max(0, place - 2) : place + 3] else DOUBLED
             own = ord(character) - 96 if "a" <= character <= "z" else 0
             readings = [(own, 0.0)] if own else [(ord(c) - 96, SUBSTITUTION) for c in READINGS.get(character, "")]
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, word) in states.items():
-                moves = [((b, c), score + cost + model[a][b][c], word + chr(96 + c)) for c, cost in readings]
-                if not own:
-                    moves.append(((a, b), score + (DROPPED_LETTER if readings else DROPPED), word))
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (score, letters) in states.items():
+                moves = [((b, c), score + cost + model[a][b][c], (letters, c)) for c, cost in readings]
+                if character in " \n" and b != BOUNDARY:
+                    moves.append(((b, BOUNDARY), score + model[a][b][BOUNDARY], (letters, BOUNDARY)))
+                if not own and (character != "\n" or b == BOUNDARY):
+                    moves.append(((a, b), score + (DROPPED_LETTER if readings else DROPPED), letters))
                 if any(c == b for c, _ in readings):
-                    moves.append(((a, b), score + collapse, word))
-                for state, total, text in moves:
+                    moves.append(((a, b), score + collapse, letters))
+                for state, total, trail in moves:
                     if state not in after or total > after[state][0]:
-                        after[state] = (total, text)
+                        after[state] = (total, trail)
             states = after
-        return max((score + model[a][b][BOUNDARY], word) for (a, b), (score, word) in states.items())[1]
+        last = max(states, key=lambda pair: states[pair][0] + model[pair[0]][pair[1]][BOUNDARY])
+        letters = states[last][1]
+        read = []
+        while letters:
+            letters, c = letters
+            read.append(chr(96 + c) if c else " ")
+        return "".join(reversed(read)).strip()
 
     def disguised(self, piece: TextSlice) -> tuple[list[str], np.ndarray]:
         """Restored forms of the words of a slice that look disguised, and their documents."""
@@ -116,7 +136,7 @@ class Restorer:
         leading[:-1] = _STANDS_IN[data[:-1]] & letters[1:]
         trebled = np.zeros(len(data), dtype=bool)
         trebled[2:] = letters[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
-        odd = (inside(between | leading | trebled) > 0) & (n_letters >= 2) & (length <= LONGEST)
+        odd = (inside(between | leading | trebled) > 0) & (n_letters >= 2)
         found = [(i, bytes(data[starts[i] : ends[i]])) for i in np.flatnonzero(odd).tolist()]
 
         # Letters written one by one: at least four words in a row of one letter or stand-in each.
@@ -124,6 +144,10 @@ class Restorer:
         edges = np.flatnonzero(np.diff(np.concatenate(([0], single.astype(np.int8), [0]))))
         for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
             if b - a >= 4 and piece.owners[a] == piece.owners[b - 1]:
-                found += [(k, bytes(data[starts[k] : ends[min(k + LONGEST // 2, b) - 1]])) for k in range(a, b, LONGEST // 2)]
-        words = [self.restore(text.decode("utf-8", errors="ignore").rstrip(".,;:!?*#$%&")) for _, text in found]
-        return words, piece.owners[[i for i, _ in found]] if found else np.zeros(0, dtype=np.int64)
+                found.append((a, bytes(data[starts[a] : ends[b - 1]])))
+        words, owners = [], []
+        for i, text in found:
+            read = self.restore(text.decode("utf-8", errors="ignore").rstrip(".,;:!?*#$%&")).split()
+            words += read
+            owners += [piece.owners[i]] * len(read)
+        return words, np.array(owners, dtype=np.int64)

@@ -2,9 +2,10 @@
 
 Texts are lexed into (name, value) pairs as source code and configuration write
 them: ``name = "value"``, ``"name": "value"``, ``NAME=value``, ``name => value``.
-A value that is itself an earlier name stands for that name's literal, so a
-secret keeps its score through constants. A literal is reported when the name
-it ends up in is sensitive and the literal looks random.
+A value that is itself a name stands for that name's literal, defined before or
+after, so a secret keeps its score through constants. A literal is reported when
+the name it ends up in is sensitive and the literal looks random. A private key
+in its armour of BEGIN and END lines is a literal that needs no name.
 """
 
 from __future__ import annotations
@@ -34,9 +35,12 @@ HEX = re.compile(rb"[0-9a-f]+")
 HEX_CHARS = 24
 _HEX_MAP = bytes(ord("x") if chr(b) in "0123456789abcdef" else ord(" ") for b in range(256))
 
+# A quoted value ends at the first quote that isn't escaped, or, if there is none on its line, at the first quote.
 PAIR = re.compile(
-    rb"""(?<![\w.$-])["']?([A-Za-z_][\w.-]{0,63})["']?[ \t]*(?::=|=>|=|:)(?![=:/])[ \t]*(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"',;(){}\[\]]+))""",
+    rb"""(?<![\w.$-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|=|:)(?![=:/])[ \t]*"""
+    rb"""(?:"((?:[^"\\\n]++|\\[^\n])++|[^"\n]++)"|'((?:[^'\\\n]++|\\[^\n])++|[^'\n]++)'|([^\s"',;(){}\[\]]+))""",
 )
+KEY_EDGE = re.compile(rb"-----(BEGIN|END) (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----")
 # Parts of names that mark what they hold as secret, and how strongly.
 SENSITIVE = {
     "password": 3.0, "passwd": 3.0, "pwd": 3.0, "passphrase": 3.0, "secret": 3.0, "credential": 3.0, "credentials": 3.0,
@@ -46,7 +50,8 @@ SENSITIVE = {
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 LITERAL_CHARS = 8
 SCORE = 5.0
-REFERENCE_DEPTH = 8
+#: Names at least this sensitive may hold a passphrase: a quoted value of several words.
+PASSPHRASE_NAME = 3.0
 
 FOUND = {
     "doc_id": pa.int64(), "n_assign": pa.int64(), "n_access": pa.int64(), "n_hex": pa.int64(), "n_literal": pa.int64(),
@@ -91,7 +96,7 @@ def name_weight(name: str) -> float:
 
 def literal_weight(value: bytes) -> float:
     """How random a literal looks: bits per character, and the kinds of characters it mixes."""
-    if len(value) < LITERAL_CHARS or b" " in value:
+    if len(value) < LITERAL_CHARS:
         return 0.0
     shares = [n / len(value) for n in Counter(value).values()]
     kinds = sum(bool(re.search(p, value)) for p in (rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[^A-Za-z0-9]"))
@@ -107,26 +112,47 @@ def _pairs(text: bytes, start: int, end: int) -> Iterator[re.Match]:
             yield from _pairs(text, *m.span(quoted))
 
 
+def private_keys(text: bytes) -> Iterator[tuple[int, int]]:
+    """Private keys from their BEGIN to their END line, also where a string holds them in one line."""
+    begin = None
+    for m in KEY_EDGE.finditer(text) if b"PRIVATE KEY" in text else ():
+        if m[1] == b"BEGIN":
+            begin = m.start()
+        elif begin is not None:
+            yield begin, m.end()
+            begin = None
+
+
 def assigned_literals(text: bytes) -> list[Span]:
-    """Literals whose own or inherited name is sensitive enough for how random they look, by byte."""
+    """Private keys, and literals whose own or inherited name is sensitive enough for how random they look, by byte."""
+    found = {(a, 3, b) for a, b in private_keys(text)}
     if b"=" not in text and b":" not in text:
-        return []
+        return sorted(found)
+    pairs = []
+    for m in _pairs(text, 0, len(text)):
+        group = next(g for g in (2, 3, 4) if m[g] is not None)
+        reference = m[group].decode(errors="replace").removeprefix("$") if group == 4 else None
+        pairs.append((m[1].decode(errors="replace"), reference, m.span(group)))
+    # From the end backwards, so that each name ends up with its first definition, through constants defined after it.
+    ahead: dict[str, tuple[int, int]] = {}
+    for name, reference, span in reversed(pairs):
+        ahead[name] = ahead.get(reference, span)
     literals: dict[str, tuple[int, int]] = {}
     randomness: dict[tuple[int, int], float] = {}
-    found = set()
-    for m in _pairs(text, 0, len(text)):
-        name, group = m[1].decode(), next(g for g in (2, 3, 4) if m[g] is not None)
-        span = m.span(group)
-        if group == 4:
-            reference = m[group].decode(errors="replace").removeprefix("$")
-            span = literals.get(reference, span)
+    for place, (name, reference, own) in enumerate(pairs):
+        span = literals.get(reference) or ahead.get(reference, own)
         literals[name] = span
         weight = name_weight(name)
-        if weight >= 2:
-            if span not in randomness:
-                randomness[span] = literal_weight(text[slice(*span)])
-            if randomness[span] >= max(2, SCORE - weight):
-                found.add((span[0], 3, span[1]))
+        if weight < 2:
+            continue
+        if b" " in text[slice(*span)]:
+            holds_pairs = place + 1 < len(pairs) and pairs[place + 1][2][0] < own[1]
+            if weight < PASSPHRASE_NAME or holds_pairs:
+                continue
+        if span not in randomness:
+            randomness[span] = literal_weight(text[slice(*span)])
+        if randomness[span] >= max(2, SCORE - weight):
+            found.add((span[0], 3, span[1]))
     return sorted(found)
 
 
@@ -179,7 +205,10 @@ def scan_documents(documents: DataFrame) -> DataFrame:
 
 
 def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``documents`` with every secret in ``text`` replaced by ``mark``; ``n_chars``, where there is one, is counted again."""
+    """``documents`` with every secret in ``text`` replaced by ``mark``; ``n_chars``, where there is one, is counted again.
+
+    Null and empty texts stay as they are, and every row is kept.
+    """
     schema = documents.schema
     at, counted = schema.fieldNames().index("text"), "n_chars" in schema.fieldNames()
 
