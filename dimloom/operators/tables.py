@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from dimloom.session import run_dir
 
 PUBLISHED_SCHEMA = "version string, path string, batch_id bigint, stream string"
 
@@ -88,6 +89,17 @@ def read_published(spark: SparkSession, root: str, name: str = "data") -> DataFr
     return spark.read.parquet(f"{path}/{name}") if path else None
 
 
+def set_aside(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder of its own and read back, for a small result that large tables are joined with.
+
+    Spark then knows its real size: it sends a small one to the tasks that read
+    the large table, whose rows stay where they are.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to an append-only table (ledger, watermarks, run log)."""
     df.write.mode("append").parquet(path)

@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.buckets import BucketStore, Change
-from dimloom.operators.rule_events import OPTIMIZED, LoadVariant, distinct_events, drop_zero_length
-from dimloom.operators.tables import append_rows
+from dimloom.operators.rule_events import OPTIMIZED, LoadVariant, drop_zero_length
+from dimloom.operators.tables import append_rows, set_aside
 from dimloom.plans.fact_maintenance import new_watermarks
 from dimloom.plans.rule_history import FACT_COLUMNS, STORED_COLUMNS, Lookups, build_fact, read_events, renew_attributes
 from dimloom.session import run_dir, table_path
@@ -57,6 +57,12 @@ def late_entities(batch: DataFrame, prior: DataFrame) -> DataFrame:
     return j.where(late).select("event_pk")
 
 
+def new_events(batch_raw: DataFrame, prior_raw: DataFrame) -> DataFrame:
+    """Events of the batch that are not among the loaded ones. Copies within the batch stay: every build keeps one of them."""
+    known = batch_raw.select("event_id").join(prior_raw.select("event_id"), "event_id", "left_semi").distinct()
+    return batch_raw.join(set_aside(known, "known_events"), "event_id", "left_anti")
+
+
 def apply_batch(
     fact: DataFrame,
     batch_raw: DataFrame,
@@ -73,10 +79,10 @@ def apply_batch(
     of the batch that are already there (re-deliveries) are ignored. With
     ``renew``, all rows get their looked-up columns from ``lookups``.
     """
-    batch = distinct_events(batch_raw).join(prior_raw.select("event_id"), "event_id", "left_anti")
-    late = late_entities(batch, prior_raw)
+    batch = new_events(batch_raw, prior_raw)
+    late = set_aside(late_entities(batch, prior_raw), "late_entities")
     in_order = batch.join(late, "event_pk", "left_anti")
-    firsts = drop_zero_length(in_order).groupBy("event_pk").agg(F.min("event_date").alias("_first_new"))
+    firsts = set_aside(drop_zero_length(in_order).groupBy("event_pk").agg(F.min("event_date").alias("_first_new")), "first_events")
 
     kept = fact.join(late, "event_pk", "left_anti").join(firsts, "event_pk", "left")
     closes = (F.col("is_actual") == 1) & F.col("_first_new").isNotNull() & (F.col("_first_new") > F.col("start_date"))
@@ -91,10 +97,9 @@ def apply_batch(
             for c in STORED_COLUMNS
         ]
     )
-    appended = build_fact(in_order, lookups, variant, run_time, run_user)
     log_all = prior_raw.unionByName(batch_raw.select(*prior_raw.columns))
-    rebuilt = build_fact(log_all.join(late, "event_pk", "left_semi"), lookups, variant, run_time, run_user)
-    result = expired.unionByName(appended).unionByName(rebuilt)
+    events = in_order.unionByName(log_all.join(late, "event_pk", "left_semi"))
+    result = expired.unionByName(build_fact(events, lookups, variant, run_time, run_user))
     if renew:
         result = renew_attributes(result, lookups, run_time, run_user, variant)
     return result.select(*STORED_COLUMNS)
@@ -164,7 +169,7 @@ class FactLoader:
             fact = apply_batch(fact, batch_raw, prior, lookups, bool(renewed), F.lit(read_time).cast("timestamp"), F.current_user(), self.variant)
             changes["fact"] = Change(fact, touched)
         if arrived:
-            changes["events"] = Change(distinct_events(batch_raw).join(prior.select("event_id"), "event_id", "left_anti").select(*self.event_schema.names), append=True)
+            changes["events"] = Change(new_events(batch_raw, prior).select(*self.event_schema.names), append=True)
         changes["watermarks"] = Change(new_watermarks(self.spark, read_time), append=True, bucketed=False)
         self.store.commit(changes, batch_id, self.stream)
 
@@ -208,7 +213,7 @@ def publish_initial(spark: SparkSession, root: str, fact_root: str, before: Colu
     """Build the fact from the events ingested before a time and publish it as the start of a stream."""
     events = read_events(spark, root) if before is None else read_events(spark, root).where(F.col("ingest_date") < before)
     lookups = lookups or Lookups.read(spark, root)
-    changes = {"fact": Change(build_fact(events, lookups)), "events": Change(distinct_events(events))}
+    changes = {"fact": Change(build_fact(events, lookups)), "events": Change(events)}
     changes |= {name: Change(rows, bucketed=False) for name, (rows, _) in lookups.keyed().items()}
     BucketStore(spark, fact_root, "event_pk").commit(changes, batch_id=-1, stream=uuid.uuid4().hex)
 

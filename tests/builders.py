@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import json
+import re
 
 EVENT_SCHEMA = (
     "event_id string, event_pk string, event_name string, event_date timestamp, next_event_date timestamp, "
@@ -43,3 +46,10 @@ def lookups(spark):
     color = spark.createDataFrame([(70, 7, -1, 1)], "cod_article bigint, id_article bigint, id_color bigint, is_last_version int")
     order = spark.createDataFrame([(0, 99, None)], "id_order bigint, id_raw_material_order bigint, modification_date timestamp")
     return art, raw, color, order
+
+
+def shuffled_by(df, column: str) -> int:
+    """Shuffles in the plan of ``df`` that deal its rows out by ``column``."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    return len(re.findall(rf"Exchange hashpartitioning\([^\n]*\b{column}#", plan.getvalue()))
