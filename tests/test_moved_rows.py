@@ -18,6 +18,16 @@ def _fact(spark, variant=rh.OPTIMIZED):
     return rh.build_fact(spark.createDataFrame(LOG, EVENT_SCHEMA), rh.Lookups.current(*lookups(spark), variant=variant), variant)
 
 
+def test_a_lookback_run_shuffles_the_stored_fact_by_rule_and_start_only(spark):
+    root = run_dir(spark, "moved-input")
+    for name, table in zip(("dim_article", "dim_raw", "dim_article_color", "raw_order"), lookups(spark), strict=True):
+        table.write.parquet(f"{root}/{name}.parquet")
+    spark.createDataFrame(LOG, EVENT_SCHEMA).write.parquet(f"{root}/rule_events.parquet")
+    _fact(spark, LEGACY).write.parquet(f"{root}/stored")
+    merged = fm.lookback_merge_run(spark, root, spark.read.parquet(f"{root}/stored"), F.lit(ts(1)), F.current_timestamp())
+    assert shuffled_by(merged, "id_composition") == 0 and merged.where("merge_action != 'NONE'").isEmpty()
+
+
 def test_a_batch_leaves_stored_rows_and_events_where_they_are(spark):
     """Entity 1 has a late event and is rebuilt; entity 2 is closed in order; entity 3 is left as it is."""
     log = [event("a1", 1, ts(4)), event("b1", 2, ts(1)), event("c1", 3, ts(1))]
