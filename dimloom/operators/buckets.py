@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BUCKETS = 64
+#: Rows that lie in more files than this for each bucket are gathered by bucket when they are written again.
+MOST_FILES = 128
 #: A bucket that grew by this many appended folders is rewritten as one.
 MOST_FOLDERS = 16
 WHOLE = -1  # stands for the only bucket of a small table
@@ -74,9 +76,12 @@ class BucketStore:
             change.rows.write.parquet(path)
             return {WHOLE: path}
         seen = Observation()
-        # One task for a few buckets, or several for a bucket that holds much.
-        placed = change.rows.withColumn("_bucket", self.bucket()).hint("rebalance", F.col("_bucket")).observe(seen, F.collect_set("_bucket").alias("buckets"))
-        placed.write.partitionBy("_bucket").parquet(path)
+        placed = change.rows.withColumn("_bucket", self.bucket())
+        # Each task writes its rows of every bucket where they are. Only when files have become many are the rows shuffled:
+        # one task for a few buckets, or several for a bucket that holds much.
+        if len(change.rows.inputFiles()) > MOST_FILES * self.buckets:
+            placed = placed.hint("rebalance", F.col("_bucket"))
+        placed.observe(seen, F.collect_set("_bucket").alias("buckets")).write.partitionBy("_bucket").parquet(path)
         return {b: f"{path}/_bucket={b}" for b in seen.get["buckets"]}
 
     def commit(self, changes: dict[str, Change], batch_id: int | None = None, stream: str | None = None) -> None:

@@ -41,3 +41,16 @@ def test_a_batch_leaves_stored_rows_and_events_where_they_are(spark):
     columns = [c for c in rh.FACT_COLUMNS if c not in ("load_date", "load_user")]
     want = rh.build_fact(prior.unionByName(batch), tables).select(*columns)
     assert now.select(*columns).exceptAll(want).isEmpty() and want.exceptAll(now.select(*columns)).isEmpty()
+
+
+def test_bucketed_rows_are_gathered_only_once_their_files_are_many(spark, monkeypatch):
+    store = buckets.BucketStore(spark, run_dir(spark, "moved-store"), "id", buckets=1)
+    rows = spark.range(0, 40, 1, 4)
+    store.commit({"t": buckets.Change(rows)})
+    store.latest()
+    written = store.read("t", rows.schema)
+    assert len(written.inputFiles()) == 4 and written.count() == 40
+    monkeypatch.setattr(buckets, "MOST_FILES", 3)
+    store.commit({"t": buckets.Change(written)})
+    store.latest()
+    assert len(store.read("t", rows.schema).inputFiles()) == 1 and store.read("t", rows.schema).count() == 40
