@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.operators.sequence import sequence_within_key, time_bucket
+from dimloom.operators.tables import set_aside
 from dimloom.session import shared_dir
 
 
@@ -23,9 +24,11 @@ def interval_overlaps(df: DataFrame, keys: Sequence[str], lo: str, hi: str, carr
     Output columns: ``carry``, a_start, a_end, b_start, b_end.
     """
     shared_dir(df.sparkSession)
-    group = F.sha2(F.to_json(F.struct(*[F.col(c) for c in keys])), 256)
+    group = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in keys])), 256))
     rows = df.select(*carry, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), F.col(ident or lo).alias("_id"), group.alias("_grp")).where("_lo IS NOT NULL AND _hi IS NOT NULL")
     ranked = sequence_within_key(rows, "_grp", "_lo", ["_lo", "_hi"], next_ts_out="_next_lo", rank_out="_rank").checkpoint()
+    # Most keys have no overlap at all, and their rows go no further.
+    ranked = ranked.join(set_aside(ranked.where("_next_lo < _hi").select("_grp").distinct(), "overlapping_keys"), "_grp", "left_semi")
 
     reaching = ranked.where("_next_lo < _hi").select("_grp", F.col("_hi").alias("_at"), F.lit(0).alias("_opens"), F.struct(*carry, "_lo", "_hi", "_id", "_rank").alias("_a"))
     starts = ranked.select("_grp", F.col("_lo").alias("_at"), F.lit(1).alias("_opens"), F.lit(None).cast(reaching.schema["_a"].dataType).alias("_a"))

@@ -54,3 +54,17 @@ def test_bucketed_rows_are_gathered_only_once_their_files_are_many(spark, monkey
     store.commit({"t": buckets.Change(written)})
     store.latest()
     assert len(store.read("t", rows.schema).inputFiles()) == 1 and store.read("t", rows.schema).count() == 40
+
+
+def test_only_keys_with_an_overlap_are_searched_for_pairs(spark, monkeypatch):
+    searched = []
+
+    def noted(df, name):
+        searched.append(sorted(r[0] for r in df.collect()))
+        return df
+
+    monkeypatch.setattr(intervals, "set_aside", noted)
+    rows = [(k, ts(d), ts(d + 1 + (k == 7))) for k in range(20) for d in (1, 2, 3)]
+    pairs = intervals.interval_overlaps(spark.createDataFrame(rows, "k int, lo timestamp, hi timestamp"), ["k"], "lo", "hi", carry=["k"]).collect()
+    assert [len(keys) for keys in searched] == [1]
+    assert {r.k for r in pairs} == {7} and len(pairs) == 4
