@@ -18,6 +18,14 @@ def _fact(spark, variant=rh.OPTIMIZED):
     return rh.build_fact(spark.createDataFrame(LOG, EVENT_SCHEMA), rh.Lookups.current(*lookups(spark), variant=variant), variant)
 
 
+def test_a_build_and_a_merge_of_builds_do_not_shuffle_by_grain(spark):
+    fact = _fact(spark)
+    assert shuffled_by(fact, "id_composition") == 0 and fact.count() == 5
+    merged = fm.merge_by_grain(fact, fact.where("id_process_rule = 1"), F.current_timestamp(), F.lit("merger"))
+    assert shuffled_by(merged, "id_composition") == 0
+    assert [tuple(r) for r in merged.groupBy("merge_action").count().collect()] == [("NONE", 5)]
+
+
 def test_a_lookback_run_shuffles_the_stored_fact_by_rule_and_start_only(spark):
     root = run_dir(spark, "moved-input")
     for name, table in zip(("dim_article", "dim_raw", "dim_article_color", "raw_order"), lookups(spark), strict=True):
