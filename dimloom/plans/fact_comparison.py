@@ -59,17 +59,17 @@ def compare_facts(legacy: DataFrame, optimized: DataFrame) -> DataFrame:
     """
 
     def side(fact: DataFrame, name: str) -> DataFrame:
-        return fact.select(*[F.col(c).alias(f"{name}_{c}") for c in GRAIN], F.struct(*COMPARED).alias(name))
+        return fact.select(*GRAIN, F.struct(*COMPARED).alias(name))
 
-    same = [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in GRAIN]
-    pairs = side(legacy, "old").join(side(optimized, "new"), same, "full")
+    rows = side(legacy, "old").unionByName(side(optimized, "new"), allowMissingColumns=True)
+    pairs = rows.groupBy(*GRAIN).agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("old", "new")])
     old, new = F.col("old"), F.col("new")
     kinds = {"only_legacy": new.isNull(), "only_optimized": old.isNull()}
     kinds |= {f"differs:{c}": old.isNotNull() & new.isNotNull() & ~old[c].eqNullSafe(new[c]) for c in COMPARED}
 
     counts = [F.count_if(holds).alias(f"rows_{k}") for k, holds in enumerate(kinds.values())]
     deletes = [F.count_if(holds & (old["action"] == ACTION_DELETE)).alias(f"deletes_{k}") for k, holds in enumerate(kinds.values())]
-    by_rule = pairs.groupBy(F.coalesce("old_id_process_rule", "new_id_process_rule").alias("rule")).agg(*counts, *deletes)
+    by_rule = pairs.groupBy("id_process_rule").agg(*counts, *deletes)
 
     def total(column: str) -> Column:
         return F.coalesce(F.sum(column), F.lit(0))

@@ -26,6 +26,12 @@ def test_a_build_and_a_merge_of_builds_do_not_shuffle_by_grain(spark):
     assert [tuple(r) for r in merged.groupBy("merge_action").count().collect()] == [("NONE", 5)]
 
 
+def test_the_comparison_of_builds_does_not_shuffle_by_grain(spark):
+    compared = fc.compare_facts(_fact(spark, LEGACY), _fact(spark))
+    assert shuffled_by(compared, "id_composition") == 0
+    assert {r.rows for r in compared.where("difference LIKE 'only%'").collect()} == {0}
+
+
 def test_a_lookback_run_shuffles_the_stored_fact_by_rule_and_start_only(spark):
     root = run_dir(spark, "moved-input")
     for name, table in zip(("dim_article", "dim_raw", "dim_article_color", "raw_order"), lookups(spark), strict=True):
