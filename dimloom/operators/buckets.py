@@ -22,6 +22,8 @@ BUCKETS = 64
 MOST_FILES = 128
 #: A bucket that grew by this many appended folders is rewritten as one.
 MOST_FOLDERS = 16
+#: Event payloads take about half the space of Spark's default codec.
+CODEC = "zstd"
 WHOLE = -1  # stands for the only bucket of a small table
 _LOG = "version string, batch_id bigint, stream string, buckets int, folders map<string, array<string>>"
 
@@ -73,7 +75,7 @@ class BucketStore:
 
     def _write(self, path: str, change: Change) -> dict[int, str]:
         if not change.bucketed:
-            change.rows.write.parquet(path)
+            change.rows.write.parquet(path, compression=CODEC)
             return {WHOLE: path}
         seen = Observation()
         placed = change.rows.withColumn("_bucket", self.bucket())
@@ -81,7 +83,7 @@ class BucketStore:
         # one task for a few buckets, or several for a bucket that holds much.
         if len(change.rows.inputFiles()) > MOST_FILES * self.buckets:
             placed = placed.hint("rebalance", F.col("_bucket"))
-        placed.observe(seen, F.collect_set("_bucket").alias("buckets")).write.partitionBy("_bucket").parquet(path)
+        placed.observe(seen, F.collect_set("_bucket").alias("buckets")).write.partitionBy("_bucket").parquet(path, compression=CODEC)
         return {b: f"{path}/_bucket={b}" for b in seen.get["buckets"]}
 
     def commit(self, changes: dict[str, Change], batch_id: int | None = None, stream: str | None = None) -> None:

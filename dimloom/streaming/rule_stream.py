@@ -79,7 +79,20 @@ def apply_batch(
     of the batch that are already there (re-deliveries) are ignored. With
     ``renew``, all rows get their looked-up columns from ``lookups``.
     """
-    batch = new_events(batch_raw, prior_raw)
+    return apply_new_events(fact, new_events(batch_raw, prior_raw), prior_raw, lookups, renew, run_time, run_user, variant)
+
+
+def apply_new_events(
+    fact: DataFrame,
+    batch: DataFrame,
+    prior_raw: DataFrame,
+    lookups: Lookups,
+    renew: bool,
+    run_time: Column,
+    run_user: Column,
+    variant: LoadVariant = OPTIMIZED,
+) -> DataFrame:
+    """``apply_batch`` for a batch without re-deliveries, as ``new_events`` returns it."""
     late = set_aside(late_entities(batch, prior_raw), "late_entities")
     in_order = batch.join(late, "event_pk", "left_anti")
     firsts = set_aside(drop_zero_length(in_order).groupBy("event_pk").agg(F.min("event_date").alias("_first_new")), "first_events")
@@ -97,7 +110,7 @@ def apply_batch(
             for c in STORED_COLUMNS
         ]
     )
-    log_all = prior_raw.unionByName(batch_raw.select(*prior_raw.columns))
+    log_all = prior_raw.unionByName(batch.select(*prior_raw.columns))
     events = in_order.unionByName(log_all.join(late, "event_pk", "left_semi"))
     result = expired.unionByName(build_fact(events, lookups, variant, run_time, run_user))
     if renew:
@@ -164,12 +177,13 @@ class FactLoader:
         arrived = self.store.buckets_of(batch_raw)
         touched = sorted({*arrived, *renewed})
         prior = self.store.read("events", self.event_schema, arrived)
+        batch = new_events(batch_raw, prior)
         if touched:
             fact = self.store.read("fact", self.fact_schema, touched)
-            fact = apply_batch(fact, batch_raw, prior, lookups, bool(renewed), F.lit(read_time).cast("timestamp"), F.current_user(), self.variant)
+            fact = apply_new_events(fact, batch, prior, lookups, bool(renewed), F.lit(read_time).cast("timestamp"), F.current_user(), self.variant)
             changes["fact"] = Change(fact, touched)
         if arrived:
-            changes["events"] = Change(new_events(batch_raw, prior).select(*self.event_schema.names), append=True)
+            changes["events"] = Change(batch.select(*self.event_schema.names), append=True)
         changes["watermarks"] = Change(new_watermarks(self.spark, read_time), append=True, bucketed=False)
         self.store.commit(changes, batch_id, self.stream)
 

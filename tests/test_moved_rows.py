@@ -14,6 +14,14 @@ from tests.builders import EVENT_SCHEMA, event, lookups, shuffled_by, ts
 LOG = [event("a1", 1, ts(1), docs=[1, 2]), event("a2", 1, ts(3), docs=[1, 2]), event("b1", 2, ts(1)), event("a1", 1, ts(1), docs=[1, 2])]
 
 
+def _data_folder(spark):
+    root = run_dir(spark, "moved-input")
+    for name, table in zip(("dim_article", "dim_raw", "dim_article_color", "raw_order"), lookups(spark), strict=True):
+        table.write.parquet(f"{root}/{name}.parquet")
+    spark.createDataFrame(LOG, EVENT_SCHEMA).write.parquet(f"{root}/rule_events.parquet")
+    return root
+
+
 def _fact(spark, variant=rh.OPTIMIZED):
     return rh.build_fact(spark.createDataFrame(LOG, EVENT_SCHEMA), rh.Lookups.current(*lookups(spark), variant=variant), variant)
 
@@ -33,10 +41,7 @@ def test_the_comparison_of_builds_does_not_shuffle_by_grain(spark):
 
 
 def test_a_lookback_run_shuffles_the_stored_fact_by_rule_and_start_only(spark):
-    root = run_dir(spark, "moved-input")
-    for name, table in zip(("dim_article", "dim_raw", "dim_article_color", "raw_order"), lookups(spark), strict=True):
-        table.write.parquet(f"{root}/{name}.parquet")
-    spark.createDataFrame(LOG, EVENT_SCHEMA).write.parquet(f"{root}/rule_events.parquet")
+    root = _data_folder(spark)
     _fact(spark, LEGACY).write.parquet(f"{root}/stored")
     merged = fm.lookback_merge_run(spark, root, spark.read.parquet(f"{root}/stored"), F.lit(ts(1)), F.current_timestamp())
     assert shuffled_by(merged, "id_composition") == 0 and merged.where("merge_action != 'NONE'").isEmpty()
@@ -82,3 +87,15 @@ def test_only_keys_with_an_overlap_are_searched_for_pairs(spark, monkeypatch):
     pairs = intervals.interval_overlaps(spark.createDataFrame(rows, "k int, lo timestamp, hi timestamp"), ["k"], "lo", "hi", carry=["k"]).collect()
     assert [len(keys) for keys in searched] == [1]
     assert {r.k for r in pairs} == {7} and len(pairs) == 4
+
+
+def test_a_load_looks_for_known_events_once_and_stores_compact_files(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(rs, "set_aside", lambda df, name: searched.append(name) or df)
+    loader = rs.FactLoader(spark, _data_folder(spark), f"{run_dir(spark, 'moved-load')}/fact")
+    loader.process(spark.createDataFrame(LOG, EVENT_SCHEMA), 0)
+    assert searched.count("known_events") == 1
+    loader.store.latest()
+    for table, schema in (("fact", loader.fact_schema), ("events", loader.event_schema)):
+        files = loader.store.read(table, schema).inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
