@@ -176,14 +176,15 @@ class FactLoader:
         renewed, changes = self._changed_lookups(lookups)
         arrived = self.store.buckets_of(batch_raw)
         touched = sorted({*arrived, *renewed})
-        prior = self.store.read("events", self.event_schema, arrived)
-        batch = new_events(batch_raw, prior)
-        if touched:
-            fact = self.store.read("fact", self.fact_schema, touched)
-            fact = apply_new_events(fact, batch, prior, lookups, bool(renewed), F.lit(read_time).cast("timestamp"), F.current_user(), self.variant)
-            changes["fact"] = Change(fact, touched)
+        fact = self.store.read("fact", self.fact_schema, touched)
+        stamps = F.lit(read_time).cast("timestamp"), F.current_user()
         if arrived:
+            prior = self.store.read("events", self.event_schema, arrived)
+            batch = new_events(batch_raw, prior)
+            changes["fact"] = Change(apply_new_events(fact, batch, prior, lookups, bool(renewed), *stamps, self.variant), touched)
             changes["events"] = Change(batch.select(*self.event_schema.names), append=True)
+        elif renewed:
+            changes["fact"] = Change(renew_attributes(fact, lookups, *stamps, self.variant), touched)
         changes["watermarks"] = Change(new_watermarks(self.spark, read_time), append=True, bucketed=False)
         self.store.commit(changes, batch_id, self.stream)
 

@@ -99,3 +99,13 @@ def test_a_load_looks_for_known_events_once_and_stores_compact_files(spark, monk
     for table, schema in (("fact", loader.fact_schema), ("events", loader.event_schema)):
         files = loader.store.read(table, schema).inputFiles()
         assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_a_refresh_of_lookups_searches_no_events(spark, monkeypatch):
+    root = _data_folder(spark)
+    loader = rs.FactLoader(spark, root, f"{run_dir(spark, 'moved-refresh')}/fact")
+    loader.process(spark.createDataFrame(LOG, EVENT_SCHEMA), 0)
+    spark.createDataFrame([(700, 7, -1, 1)], "cod_article bigint, id_article bigint, id_color bigint, is_last_version int").write.mode("append").parquet(f"{root}/dim_article_color.parquet")
+    monkeypatch.setattr(rs, "set_aside", lambda df, name: (_ for _ in ()).throw(AssertionError(name)))
+    loader.refresh_lookups()
+    assert [tuple(r) for r in loader.current_fact().groupBy("cod_article").count().collect()] == [(700, 5)]
