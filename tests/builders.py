@@ -53,3 +53,10 @@ def shuffled_by(df, column: str) -> int:
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         df.explain()
     return len(re.findall(rf"Exchange hashpartitioning\([^\n]*\b{column}#", plan.getvalue()))
+
+
+def shuffles_with(df, column: str) -> int:
+    """Shuffles in the plan of ``df`` that carry ``column``."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput \[\d+\]: \[[^\n]*\b{column}#", plan.getvalue()))

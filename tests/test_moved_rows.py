@@ -9,7 +9,7 @@ from dimloom.plans import fact_maintenance as fm
 from dimloom.plans import rule_history as rh
 from dimloom.session import run_dir
 from dimloom.streaming import rule_stream as rs
-from tests.builders import EVENT_SCHEMA, event, lookups, shuffled_by, ts
+from tests.builders import EVENT_SCHEMA, event, lookups, shuffled_by, shuffles_with, ts
 
 LOG = [event("a1", 1, ts(1), docs=[1, 2]), event("a2", 1, ts(3), docs=[1, 2]), event("b1", 2, ts(1)), event("a1", 1, ts(1), docs=[1, 2])]
 
@@ -89,6 +89,20 @@ def test_only_keys_with_an_overlap_are_searched_for_pairs(spark, monkeypatch):
     assert {r.k for r in pairs} == {7} and len(pairs) == 4
 
 
+def test_recomputing_the_touched_entities_does_not_move_event_texts(spark):
+    """Without broadcasts, as when very many entities are touched. Entity 1 has an event since the cutoff, entity 2 has not."""
+    root, limit = _data_folder(spark), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        merged = fm.merge_changed_rows(spark, root, ts(2))
+        assert shuffles_with(merged, "event_pk") > 0 == shuffles_with(merged, "payload")
+        rows = sorted((r.id_process_rule, r.merge_action, r.is_actual) for r in merged.select("id_process_rule", "merge_action", "is_actual").collect())
+    finally:
+        spark.conf.set(limit, before)
+    assert rows == [(1, "INSERT", 1), (1, "INSERT", 1), (1, "UPDATE", 0), (1, "UPDATE", 0), (2, "NONE", 1)]
+
+
 def test_a_load_looks_for_known_events_once_and_stores_compact_files(spark, monkeypatch):
     searched = []
     monkeypatch.setattr(rs, "set_aside", lambda df, name: searched.append(name) or df)
